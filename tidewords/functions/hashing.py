@@ -17,7 +17,7 @@ tied to Spark's hash implementation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Mersenne prime 2^31 - 1: the double-hashing modulus.
@@ -44,10 +44,10 @@ def key_string(key: Column, key_type: str) -> Column:
     raise ValueError(f"unknown key type {key_type!r}")
 
 
-def long_as_binary_hex(value: Column) -> Column:
-    """A long as the 16 lower-case hex digits of its 8 big-endian bytes
-    (two's complement), the hashed form of a long used as a binary key."""
-    return F.lower(F.lpad(F.hex(value.cast("bigint")), 16, "0"))
+def long_as_binary(value: Column) -> Column:
+    """A long as its 8 big-endian bytes (two's complement), for use as a
+    binary key: its hashed form is those bytes as 16 lower-case hex digits."""
+    return F.unhex(F.lpad(F.hex(value.cast("bigint")), 16, "0"))
 
 
 def md5_halves(key_str: Column, seed: int) -> tuple[Column, Column]:
@@ -58,44 +58,32 @@ def md5_halves(key_str: Column, seed: int) -> tuple[Column, Column]:
     return h1, h2
 
 
-def md5_position(h1: Column, h2: Column, i: int, size: int) -> Column:
-    return F.pmod(F.pmod(h1 + F.lit(i).cast("bigint") * h2, F.lit(PRIME)), F.lit(size))
+def explode_positions(df: DataFrame, key_col: str, key_type: str, seed: int, count: int,
+                      size: int, family: str = MD5_DOUBLE, index_col: str = "hash_row",
+                      pos_col: str = "position") -> DataFrame:
+    """One row per (input row, i) for i in 0..count-1, with ``index_col`` = i
+    and ``pos_col`` = position(i) of ``key_col``; other columns are kept.
 
-
-def xxhash_position(key_str: Column, seed: int, i: int, size: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(i), key_str), F.lit(size))
-
-
-def position_columns(key_str: Column, seed: int, count: int, size: int,
-                     family: str = MD5_DOUBLE,
-                     halves: tuple[Column, Column] | None = None) -> list[Column]:
-    """``count`` bucket positions (as ``int``) of a stringified key.
-
-    ``halves`` may pass precomputed ``(h1, h2)`` columns so the digest is
-    computed once per row.
-    """
-    if family == MD5_DOUBLE:
-        h1, h2 = halves if halves is not None else md5_halves(key_str, seed)
-        return [md5_position(h1, h2, i, size).cast("int") if size <= PRIME
-                else md5_position(h1, h2, i, size) for i in range(count)]
-    if family == XXHASH64:
-        return [xxhash_position(key_str, seed, i, size) for i in range(count)]
-    raise ValueError(f"unknown hash family {family!r}")
-
-
-def with_positions(df, key_col: str, key_type: str, seed: int, count: int, size: int,
-                   family: str = MD5_DOUBLE, out_col: str = "positions"):
-    """Add an array column of the ``count`` positions of ``key_col``.
-
-    The digest halves are materialised in their own projection first, so the
-    MD5 runs once per row rather than once per position.
+    The digest halves are projected once per input row, before the rows are
+    multiplied: the generator explodes the constant ``sequence(0, count-1)``,
+    so no filter inferred from the generator can drag the hashing below an
+    aggregate or a join.
     """
     key_str = key_string(F.col(key_col), key_type)
+    keep = [F.col(c) for c in df.columns]
+    idx = F.col(index_col).cast("bigint")
     if family == MD5_DOUBLE:
         h1, h2 = md5_halves(key_str, seed)
-        staged = df.withColumn("__h1", h1).withColumn("__h2", h2)
-        cols = position_columns(None, seed, count, size, family,
-                                halves=(F.col("__h1"), F.col("__h2")))
-        return staged.withColumn(out_col, F.array(*cols)).drop("__h1", "__h2")
-    cols = position_columns(key_str, seed, count, size, family)
-    return df.withColumn(out_col, F.array(*cols))
+        staged = df.select(*keep, h1.alias("__h1"), h2.alias("__h2"))
+        exploded = staged.select(*keep, "__h1", "__h2",
+                                 F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(index_col))
+        pos = F.pmod(F.pmod(F.col("__h1") + idx * F.col("__h2"), F.lit(PRIME)), F.lit(size))
+    elif family == XXHASH64:
+        staged = df.select(*keep, key_str.alias("__ks"))
+        exploded = staged.select(*keep, "__ks",
+                                 F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(index_col))
+        pos = F.pmod(F.xxhash64(F.lit(seed), F.col(index_col), F.col("__ks")), F.lit(size))
+    else:
+        raise ValueError(f"unknown hash family {family!r}")
+    pos = pos.cast("int") if size <= PRIME else pos
+    return exploded.select(*keep, F.col(index_col).cast("int").alias(index_col), pos.alias(pos_col))

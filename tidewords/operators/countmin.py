@@ -104,11 +104,9 @@ class CountMinSketch:
 
 def bucket_rows(df: DataFrame, key_col: str, params: SketchParams) -> DataFrame:
     """Explode each row into its ``depth`` cells: adds ``hash_row``, ``bucket``."""
-    with_pos = hashing.with_positions(df, key_col, params.key_type, params.seed,
-                                      params.depth, params.width, params.hash_family,
-                                      out_col="__cells")
-    return with_pos.select(*df.columns, F.posexplode("__cells").alias("hash_row", "bucket")) \
-        .withColumn("hash_row", F.col("hash_row").cast("int"))
+    return hashing.explode_positions(df, key_col, params.key_type, params.seed, params.depth,
+                                     params.width, params.hash_family,
+                                     index_col="hash_row", pos_col="bucket")
 
 
 def _checked_weight(weight: F.Column) -> F.Column:

@@ -21,7 +21,8 @@ from tidewords.operators.topk import top_k_floor as floor_of
 from tidewords.functions.text import split_words
 from tidewords.operators.words import drop_stop_words, kept_tokens, term_counts
 from tidewords.operators.words import kept_words as kept_word_stream
-from tidewords.plans.io import write_then_read
+from tidewords.functions.text import explode_words
+from tidewords.plans.io import spread, write_then_read
 from tidewords.session import new_workspace
 from tidewords.sources.tables import (read_count_requests, read_posts, read_stop_words)
 
@@ -32,7 +33,7 @@ TOP_K = 5
 
 def _words(spark: SparkSession, data_dir: str, posts: DataFrame | None = None) -> DataFrame:
     posts = read_posts(spark, data_dir) if posts is None else posts
-    return kept_word_stream(posts.select("id", "text"), read_stop_words(spark, data_dir))
+    return kept_word_stream(spread(posts.select("id", "text")), read_stop_words(spark, data_dir))
 
 
 def _counts(spark: SparkSession, data_dir: str, posts: DataFrame | None = None) -> DataFrame:
@@ -136,8 +137,8 @@ def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     adds them cell by cell after checking that their parameters agree.
     """
     params = TRENDING_SKETCH
-    posts = read_posts(spark, data_dir).select(
-        "text", F.to_date(F.col("created_at")).alias("day"))
+    posts = spread(read_posts(spark, data_dir).select(
+        "text", F.to_date(F.col("created_at")).alias("day")))
     daily_words = drop_stop_words(_words_with_day(posts), read_stop_words(spark, data_dir))
     counts = daily_words.groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
     keyed = countmin.bucket_rows(counts, "term", params)
@@ -255,7 +256,7 @@ def account_activity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words by sketch estimate with the search tokenizer, so
     punctuation no longer splits counts."""
-    posts = read_posts(spark, data_dir).select("id", "text")
+    posts = spread(read_posts(spark, data_dir).select("id", "text"))
     counts = term_counts(kept_tokens(posts, read_stop_words(spark, data_dir)))
     return sketch_top_k(counts)
 
@@ -264,3 +265,137 @@ def sampled_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words over the repeatable one-percent sample of posts."""
     posts = sample_posts(read_posts(spark, data_dir).select("id", "text"), 0.01, 10)
     return sketch_top_k(_counts(spark, data_dir, posts))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names):
+# plain statements of what the jobs above compute, used by the tests.
+# ---------------------------------------------------------------------------
+
+# Kept words: text split on ' ', empty pieces dropped, lower-cased, exact stop words removed.
+KEPT_WORDS_CTE = """
+kept AS (
+  SELECT p.id AS post_id, CAST(s.i - 1 AS INTEGER) AS pos, lower(s.piece) AS term
+  FROM (SELECT id, list_filter(string_split(text, ' '), lambda x: x <> '') AS pieces
+        FROM posts WHERE text IS NOT NULL) p,
+       LATERAL (SELECT unnest(p.pieces) AS piece, generate_subscripts(p.pieces, 1) AS i) s
+  WHERE lower(s.piece) NOT IN (SELECT term FROM stop_words))"""
+
+# Count-Min cells over a counted vocabulary vocab(term, cnt) at depth D, width W, seed 10.
+def _cms_ctes(depth: int, width: int, vocab: str = "vocab", key: str = "term") -> str:
+    return f"""
+hashed AS (
+  SELECT {key} AS k, cnt,
+         CAST(('0x' || substr(md5('10:' || {key}), 1, 8)) AS BIGINT) AS h1,
+         CAST(('0x' || substr(md5('10:' || {key}), 9, 8)) AS BIGINT) AS h2
+  FROM {vocab}),
+placed AS (
+  SELECT k, cnt, r.i AS hash_row, ((h1 + r.i * h2) % 2147483647) % {width} AS bucket
+  FROM hashed, range({depth}) r(i)),
+cells AS (
+  SELECT hash_row, bucket, sum(cnt) AS cnt FROM placed GROUP BY hash_row, bucket),
+est AS (
+  SELECT p.k, p.cnt, min(coalesce(c.cnt, 0)) AS estimate
+  FROM placed p LEFT JOIN cells c ON c.hash_row = p.hash_row AND c.bucket = p.bucket
+  GROUP BY p.k, p.cnt)"""
+
+
+WORD_VOCAB_CTE = "vocab AS (SELECT term, count(*) AS cnt FROM kept GROUP BY term)"
+
+TOP5_BY_ESTIMATE = """
+SELECT CAST(row_number() OVER (ORDER BY estimate DESC, k) AS INTEGER) AS rank,
+       k AS term, CAST(estimate AS BIGINT) AS estimate
+FROM est ORDER BY estimate DESC, k LIMIT 5"""
+
+CELLS_SELECT = """
+SELECT CAST(hash_row AS INTEGER) AS hash_row, CAST(bucket AS INTEGER) AS bucket,
+       CAST(cnt AS BIGINT) AS cnt FROM cells WHERE cnt > 0"""
+
+TRENDING_TERMS_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                      + _cms_ctes(20, 100) + TOP5_BY_ESTIMATE)
+
+KEPT_WORDS_SQL = "WITH " + KEPT_WORDS_CTE + "\nSELECT post_id, pos, term FROM kept"
+
+EXACT_TERM_COUNTS_SQL = ("WITH " + KEPT_WORDS_CTE
+                         + "\nSELECT term, count(*) AS count FROM kept GROUP BY term")
+
+EXACT_TOP_TERMS_SQL = ("WITH " + KEPT_WORDS_CTE + """,
+counts AS (SELECT term, count(*) AS count FROM kept GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, term) AS INTEGER) AS rank, term, count
+FROM counts ORDER BY count DESC, term LIMIT 5""")
+
+CMS_BUILD_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                 + _cms_ctes(20, 100) + CELLS_SELECT)
+
+CMS_BUILD_BY_ACCURACY_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                             + _cms_ctes(10, 2000) + CELLS_SELECT)
+
+CMS_ESTIMATES_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                     + _cms_ctes(20, 100)
+                     + "\nSELECT k AS term, CAST(cnt AS BIGINT) AS count, "
+                       "CAST(estimate AS BIGINT) AS estimate FROM est")
+
+SKETCH_ERROR_REPORT_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                           + _cms_ctes(20, 100) + """
+SELECT CAST(coalesce(sum(cnt), 0) AS BIGINT) AS words, CAST(count(*) AS BIGINT) AS terms,
+       avg(CAST(estimate - cnt AS DOUBLE)) AS mean_overcount,
+       CAST(max(estimate - cnt) AS BIGINT) AS max_overcount,
+       avg(CASE WHEN estimate = cnt THEN 1.0 ELSE 0.0 END) AS exact_share
+FROM est""")
+
+TOP_K_FLOOR_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                   + _cms_ctes(20, 100) + """,
+top5 AS (SELECT k, estimate FROM est ORDER BY estimate DESC, k LIMIT 5)
+SELECT k AS term, CAST(estimate AS BIGINT) AS estimate FROM top5
+ORDER BY estimate ASC, k DESC LIMIT 1""")
+
+CMS_SUMMARY_SQL = ("WITH " + KEPT_WORDS_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS total, 20 AS depth, 100 AS width,
+       0.02::DOUBLE AS relative_error, (1 - 2 ^ -20)::DOUBLE AS confidence FROM kept""")
+
+COUNT_LOOKUP_SQL = ("WITH " + KEPT_WORDS_CTE + ",\n" + WORD_VOCAB_CTE + ","
+                    + _cms_ctes(20, 100) + """,
+keys AS (SELECT DISTINCT key, 0 AS cnt FROM count_requests WHERE key IS NOT NULL),
+khashed AS (
+  SELECT key, CAST(('0x' || substr(md5('10:' || key), 1, 8)) AS BIGINT) AS h1,
+         CAST(('0x' || substr(md5('10:' || key), 9, 8)) AS BIGINT) AS h2 FROM keys),
+kest AS (
+  SELECT key, min(coalesce(c.cnt, 0)) AS estimate
+  FROM khashed, range(20) r(i)
+  LEFT JOIN cells c ON c.hash_row = r.i AND c.bucket = ((h1 + r.i * h2) % 2147483647) % 100
+  GROUP BY key)
+SELECT q.request_id, q.key, CAST(kest.estimate AS BIGINT) AS estimate
+FROM count_requests q JOIN kest ON q.key = kest.key""")
+
+EXACT_COUNT_LOOKUP_SQL = ("WITH " + KEPT_WORDS_CTE + """,
+counts AS (SELECT term, count(*) AS n FROM kept GROUP BY term)
+SELECT q.request_id, q.key, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM count_requests q LEFT JOIN counts c ON c.term = q.key WHERE q.key IS NOT NULL""")
+
+CMS_BUILD_LONG_KEYS_SQL = ("WITH vocab AS (SELECT CAST(\"user\".id AS VARCHAR) AS term, "
+                           "sum(coalesce(len(user_mentions), 0)) AS cnt FROM posts GROUP BY 1),"
+                           + _cms_ctes(20, 100) + CELLS_SELECT)
+
+ACCOUNT_ACTIVITY_ESTIMATE_SQL = ("WITH vocab AS (SELECT CAST(\"user\".id AS VARCHAR) AS term, "
+                                 "count(*) AS cnt FROM posts GROUP BY 1),"
+                                 + _cms_ctes(20, 100)
+                                 + "\nSELECT CAST(k AS BIGINT) AS user_id, "
+                                   "CAST(estimate AS BIGINT) AS estimate FROM est")
+
+# Search tokens: runs of letters, digits or underscore in the lower-cased text.
+TOKENS_CTE = """
+toks AS (
+  SELECT p.id AS post_id, t.term
+  FROM posts p, LATERAL (SELECT unnest(regexp_extract_all(lower(p.text), '[\\p{L}\\p{N}_]+')) AS term) t
+  WHERE p.text IS NOT NULL AND t.term NOT IN (SELECT term FROM stop_words))"""
+
+TRENDING_TOKENS_SQL = ("WITH " + TOKENS_CTE
+                       + ",\nvocab AS (SELECT term, count(*) AS cnt FROM toks GROUP BY term),"
+                       + _cms_ctes(20, 100) + TOP5_BY_ESTIMATE)
+
+SAMPLED_TRENDING_TERMS_SQL = TRENDING_TERMS_SQL.replace(
+    "FROM posts WHERE text IS NOT NULL",
+    "FROM posts WHERE text IS NOT NULL AND "
+    "CAST(('0x' || substr(md5('10:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 < 100")
+
+LOAD_STOP_WORDS_SQL = "SELECT DISTINCT term FROM stop_words"
