@@ -75,3 +75,17 @@ def extract_entities(posts: DataFrame) -> DataFrame:
         "entity_id", F.md5(F.concat(F.col("entity_type"), F.col("entity_name"))))
     return with_id.dropDuplicates(["post_id", "entity_id"]).select(
         "post_id", "user_id", "created_at_ms", "entity_type", "entity_name", "entity_id")
+
+
+def entities_of_unique_posts(posts: DataFrame) -> DataFrame:
+    """The entity rows of posts already unique by id, with no shuffle: each
+    post's (type, name) pairs are made distinct inside the row. Used on
+    streams, after the stream's own de-duplication by post id."""
+    rows = posts.select(
+        F.col("id").alias("post_id"),
+        F.col("user.id").alias("user_id"),
+        F.unix_millis(F.col("created_at")).alias("created_at_ms"),
+        F.inline(F.array_distinct(entity_array())))
+    return rows.select("post_id", "user_id", "created_at_ms", "entity_type", "entity_name",
+                       F.md5(F.concat(F.col("entity_type"), F.col("entity_name")))
+                       .alias("entity_id"))

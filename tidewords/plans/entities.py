@@ -212,3 +212,6 @@ est AS (
 SELECT CAST(row_number() OVER (ORDER BY estimate DESC, k) AS INTEGER) AS rank,
        k AS hashtag, CAST(estimate AS BIGINT) AS estimate
 FROM est ORDER BY estimate DESC, k LIMIT 5""")
+
+ENTITY_POST_COUNTS_SQL = ("WITH " + ENTITIES_CTE + """
+SELECT entity_type, entity_name, CAST(count(*) AS BIGINT) AS posts FROM ents GROUP BY 1, 2""")

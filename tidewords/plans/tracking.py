@@ -89,3 +89,6 @@ WITH d AS (SELECT DISTINCT ON (id) id, text FROM posts WHERE text IS NOT NULL),
 s AS (SELECT id, string_split(text, ' ') AS pieces FROM d)
 SELECT id, CAST(generate_subscripts(pieces, 1) - 1 AS INTEGER) AS pos, unnest(pieces) AS piece
 FROM s"""
+
+MATCHING_ROWS_SQL = ("WITH " + MATCHES_CTE
+                     + "\nSELECT * FROM posts WHERE id IN (SELECT id FROM matches)")
