@@ -25,6 +25,7 @@ def _data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidewords-test-")
     session = (SparkSession.builder.master("local[8]")
+               .config("spark.ui.showConsoleProgress", "false")
                .appName("tidewords-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
@@ -57,5 +58,10 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     """The small copy of the tables with nulls, repeated rows and keys."""
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    """A fresh folder for one test's tables."""
+    return str(tmp_path)
