@@ -89,3 +89,12 @@ def entities_of_unique_posts(posts: DataFrame) -> DataFrame:
     return rows.select("post_id", "user_id", "created_at_ms", "entity_type", "entity_name",
                        F.md5(F.concat(F.col("entity_type"), F.col("entity_name")))
                        .alias("entity_id"))
+
+
+def hashtag_posts(posts: DataFrame) -> DataFrame:
+    """``(post_id, hashtag)``: each lower-cased hashtag once per post id,
+    without extracting the other entity types."""
+    tags = F.array_distinct(F.filter(
+        F.transform(F.coalesce(F.col("hashtags"), F.array()), lambda h: F.lower(h["text"])),
+        lambda t: t.isNotNull()))
+    return posts.select(F.col("id").alias("post_id"), F.explode(tags).alias("hashtag")).distinct()

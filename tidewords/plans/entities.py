@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewords.operators import countmin
 from tidewords.operators.common import rank_top, rank_top_per_group
 from tidewords.operators.entities import extract_entities as entity_rows
+from tidewords.operators.entities import hashtag_posts
 from tidewords.operators.topk import heavy_hitters
 from tidewords.plans.io import write_then_read
 from tidewords.plans.trending import TOP_K, TRENDING_SKETCH
@@ -59,8 +60,7 @@ def top_entities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def _hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (entity_table(spark, data_dir).where(F.col("entity_type") == "hashtag")
-            .select("post_id", F.col("entity_name").alias("hashtag")))
+    return hashtag_posts(read_posts(spark, data_dir).select("id", "hashtags"))
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,9 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five hashtags by Count-Min estimate over the hashtag entities."""
-    counts = hashtag_counts(spark, data_dir)
-    sketch = countmin.build(counts, "hashtag", TRENDING_SKETCH, weight_col="posts")
     ws = new_workspace(spark, "trending_hashtags")
+    counts = write_then_read(hashtag_counts(spark, data_dir), f"{ws}/hashtags")
+    sketch = countmin.build(counts, "hashtag", TRENDING_SKETCH, weight_col="posts")
     countmin.save(sketch, f"{ws}/sketch")
     sketch = countmin.load(spark, f"{ws}/sketch")
     return heavy_hitters(countmin.estimate(sketch, counts, "hashtag"), TOP_K,

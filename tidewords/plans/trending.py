@@ -46,8 +46,12 @@ def sketch_top_k(counts: DataFrame, params: SketchParams = TRENDING_SKETCH,
 
     The sketch is built from the counted vocabulary (each distinct term is
     hashed once), optionally stored under ``store_path`` and re-read, and
-    every distinct term is estimated against the broadcast cells.
+    every distinct term is estimated against the broadcast cells. With a
+    ``store_path`` the vocabulary is written there first, so the posts are
+    read and tokenized once for both the build and the estimates.
     """
+    if store_path is not None:
+        counts = write_then_read(counts, f"{store_path}/vocabulary")
     sketch = countmin.build(counts, "term", params, weight_col="count")
     if store_path is not None:
         countmin.save(sketch, store_path)
@@ -216,9 +220,15 @@ def exact_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
+def stored_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Exact counts of the kept words, written to a fresh workspace once and
+    read back, for jobs that use them more than once."""
+    return write_then_read(_counts(spark, data_dir), f"{new_workspace(spark, name)}/vocabulary")
+
+
 def cms_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count and sketch estimate of every kept word."""
-    counts = _counts(spark, data_dir)
+    counts = stored_counts(spark, data_dir, "cms_estimates")
     sketch = countmin.build(counts, "term", TRENDING_SKETCH, weight_col="count")
     est = countmin.estimate(sketch, counts, "term")
     return counts.join(est, "term").select("term", "count", "estimate")
@@ -239,7 +249,7 @@ def sketch_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least frequent member of the current top five words."""
-    counts = _counts(spark, data_dir)
+    counts = stored_counts(spark, data_dir, "top_k_floor")
     sketch = countmin.build(counts, "term", TRENDING_SKETCH, weight_col="count")
     return floor_of(countmin.estimate(sketch, counts, "term"), TOP_K)
 
