@@ -96,9 +96,21 @@ def test_uncommitted_deltas_are_ignored(spark, scratch):
     root = f"{scratch}/store"
     docs = S.build_documents(spark.createDataFrame([("a b",), ("a b",)], "text string"))
     docstore.write_delta(root, 0, docs, S.build_postings(docs))
-    docs.write.parquet(f"{root}/deltas/batch_id=1")
+    docs.write.parquet(f"{root}/deltas/batch_id=1/attempt=unfinished")
     assert [r["count"] for r in docstore.read_documents(spark, root).collect()] == [2]
     assert not docstore.write_delta(root, 0, docs, S.build_postings(docs))
     docstore.compact(root, spark)
     docstore.compact(root, spark)
     assert [r["count"] for r in docstore.read_documents(spark, root).collect()] == [2]
+
+
+def test_leftovers_of_a_failed_attempt_are_ignored(spark, scratch):
+    counts = spark.createDataFrame([("a", 2)], "term string, count long")
+    root = f"{scratch}/attempts"
+    jobs.apply_sketch_batch(counts, 0, root)
+    junk = spark.createDataFrame([(0, 0, 99)], "hash_row int, bucket int, cnt long")
+    state.write_part(junk, root, "cells", 1, state.new_attempt())
+    assert state.latest_version(spark, root) == 0
+    jobs.apply_sketch_batch(counts, 1, root)
+    total = jobs.latest_cells(spark, root).where("hash_row = 0").agg(F.sum("cnt")).first()[0]
+    assert total == 4

@@ -99,19 +99,19 @@ def apply_sketch_batch(counts: DataFrame, batch_id: int, state_root: str,
     spark = counts.sparkSession
     if state.is_committed(spark, state_root, batch_id):
         return
+    attempt = state.new_attempt()
     prev = state.previous_version(spark, state_root, batch_id)
     delta = countmin.build(counts, key_col, params, weight_col="count").cells
     cells = state.summed([state.read_version(spark, state_root, "cells", CELLS_SCHEMA, prev),
                           delta], ["hash_row", "bucket"], ["cnt"])
-    state.write_part(cells, state_root, "cells", batch_id)
+    written = state.write_part(cells, state_root, "cells", batch_id, attempt)
     if k is not None:
-        sketch = countmin.from_cells(
-            state.read_version(spark, state_root, "cells", CELLS_SCHEMA, batch_id), params)
+        sketch = countmin.from_cells(spark.read.schema(CELLS_SCHEMA).parquet(written), params)
         previous_top = state.read_version(spark, state_root, "top", top_schema(key_col), prev)
         candidates = previous_top.select(key_col).unionByName(counts.select(key_col)).distinct()
         top = heavy_hitters(countmin.estimate(sketch, candidates, key_col), k, term_col=key_col)
-        state.write_part(top, state_root, "top", batch_id)
-    state.commit(spark, state_root, batch_id)
+        state.write_part(top, state_root, "top", batch_id, attempt)
+    state.commit(spark, state_root, batch_id, attempt)
 
 
 def latest_cells(spark: SparkSession, state_root: str) -> DataFrame:
@@ -184,12 +184,13 @@ def run_exact_term_counts(posts: DataFrame, stop_words: DataFrame, state_root: s
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
+        attempt = state.new_attempt()
         prev = state.previous_version(spark, state_root, batch_id)
         delta = term_counts(kept_words(batch.select("id", "text"), stop_words))
         counts = state.summed([state.read_version(spark, state_root, "counts", COUNTS_SCHEMA,
                                                   prev), delta], ["term"], ["count"])
-        state.write_part(counts, state_root, "counts", batch_id)
-        state.commit(spark, state_root, batch_id)
+        state.write_part(counts, state_root, "counts", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(posts.select("id", "text"), handle, state_root)
 
 
@@ -212,10 +213,11 @@ def run_entity_counts(posts: DataFrame, state_root: str) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
+        attempt = state.new_attempt()
         delta = batch.groupBy("entity_type", "entity_name").agg(
             F.count(F.lit(1)).cast("bigint").alias("posts"))
-        state.write_part(delta, state_root, "deltas", batch_id)
-        state.commit(spark, state_root, batch_id)
+        state.write_part(delta, state_root, "deltas", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(entities, handle, state_root)
 
 
@@ -257,8 +259,9 @@ def run_track_keywords(posts: DataFrame, phrases: DataFrame, state_root: str) ->
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
-        state.write_part(matching_posts(batch, phrases), state_root, "matches", batch_id)
-        state.commit(spark, state_root, batch_id)
+        attempt = state.new_attempt()
+        state.write_part(matching_posts(batch, phrases), state_root, "matches", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(posts, handle, state_root)
 
 
@@ -274,11 +277,12 @@ def run_ingest(raw: DataFrame, state_root: str) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
-        state.write_part(parse_lines(batch), state_root, "parsed", batch_id)
-        parsed = spark.read.parquet(f"{state_root}/parsed/batch_id={batch_id}")
-        state.write_part(accepted_posts(parsed), state_root, "posts", batch_id)
-        state.write_part(rejected_lines(parsed), state_root, "rejects", batch_id)
-        state.commit(spark, state_root, batch_id)
+        attempt = state.new_attempt()
+        parsed = spark.read.parquet(
+            state.write_part(parse_lines(batch), state_root, "parsed", batch_id, attempt))
+        state.write_part(accepted_posts(parsed), state_root, "posts", batch_id, attempt)
+        state.write_part(rejected_lines(parsed), state_root, "rejects", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(raw, handle, state_root)
 
 
@@ -318,10 +322,11 @@ def run_count_lookup(requests: DataFrame, sketch_root: str, state_root: str,
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
+        attempt = state.new_attempt()
         sketch = countmin.from_cells(latest_cells(spark, sketch_root), params)
         answers = countmin.lookup(sketch, batch, "key").select("request_id", "key", "estimate")
-        state.write_part(answers, state_root, "answers", batch_id)
-        state.commit(spark, state_root, batch_id)
+        state.write_part(answers, state_root, "answers", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(requests, handle, state_root)
 
 
@@ -349,9 +354,10 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
             return
+        attempt = state.new_attempt()
         earlier = state.read_appended(spark, state_root, "clauses", schemas.SEARCH_CLAUSES)
         state.write_part(batch.select(*schemas.SEARCH_CLAUSES.fieldNames()), state_root,
-                         "clauses", batch_id)
+                         "clauses", batch_id, attempt)
         touched = batch.select("query_id").distinct()
         current = (earlier.unionByName(batch.select(*schemas.SEARCH_CLAUSES.fieldNames()))
                    .dropDuplicates(["query_id", "clause_id"])
@@ -359,10 +365,10 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
         documents = docstore.read_documents(spark, store_root)
         postings = docstore.read_postings(spark, store_root)
         hits = S.hits_with_documents(S.search_hits(current, documents, postings), documents)
-        state.write_part(touched, state_root, "answered", batch_id)
+        state.write_part(touched, state_root, "answered", batch_id, attempt)
         state.write_part(hits.select("query_id", "doc_key", "text", "count"), state_root,
-                         "hits", batch_id)
-        state.commit(spark, state_root, batch_id)
+                         "hits", batch_id, attempt)
+        state.commit(spark, state_root, batch_id, attempt)
     run_batches(clauses, handle, state_root)
 
 
