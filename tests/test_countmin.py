@@ -103,3 +103,20 @@ def test_long_keys_hash_as_decimal(spark):
     a = countmin.build(longs, "key", SketchParams(key_type=hashing.LONG_KEY))
     b = countmin.build(strings, "key")
     assert sorted(a.cells.collect()) == sorted(b.cells.collect())
+
+
+def test_table_merge_checks_every_parameter_row(spark):
+    cells = spark.createDataFrame([(0, 1, 2, "d1"), (0, 1, 3, "d2"), (1, 0, 5, "d2")],
+                                  "hash_row int, bucket int, cnt long, day string")
+    ok = spark.createDataFrame([("d1", 2, 5, 10, "md5_double", "string"),
+                                ("d2", 2, 5, 10, "md5_double", "string")],
+                               "day string, depth int, width int, seed int, "
+                               "hash_family string, key_type string")
+    merged = countmin.merge_table(cells, ok)
+    assert sorted((r.hash_row, r.bucket, r.cnt) for r in merged.cells.collect()) == [
+        (0, 1, 5), (1, 0, 5)]
+    bad = ok.union(spark.createDataFrame([("d3", 2, 6, 10, "md5_double", "string")], ok.schema))
+    with pytest.raises(ValueError):
+        countmin.merge_table(cells, bad)
+    with pytest.raises(ValueError):
+        countmin.merge_table(cells, ok.limit(0))

@@ -35,16 +35,18 @@ def tokens(text: Column) -> Column:
 
 
 def explode_words(df: DataFrame, text_col: str = "text", id_col: str = "id",
-                  lower: bool = True) -> DataFrame:
+                  lower: bool = True, extra_cols: list[str] | None = None) -> DataFrame:
     """One row per word occurrence: ``post_id``, ``pos`` (0-based among the
-    row's non-empty pieces) and ``term`` (lower-cased unless ``lower=False``).
+    row's non-empty pieces) and ``term`` (lower-cased unless ``lower=False``),
+    plus any ``extra_cols`` of the row.
     """
+    extra = list(extra_cols or [])
     exploded = df.select(
-        F.col(id_col).alias("post_id"),
+        F.col(id_col).alias("post_id"), *extra,
         F.posexplode(split_words(F.col(text_col))).alias("pos", "term"))
     term = F.lower("term") if lower else F.col("term")
     return exploded.select("post_id", F.col("pos").cast("int").alias("pos"),
-                           term.alias("term"))
+                           term.alias("term"), *extra)
 
 
 def explode_tokens(df: DataFrame, text_col: str = "text", id_col: str = "id") -> DataFrame:

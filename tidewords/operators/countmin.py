@@ -212,6 +212,28 @@ def merge(sketches: list[CountMinSketch]) -> CountMinSketch:
     return CountMinSketch(first, cells)
 
 
+def merge_table(cells: DataFrame, params: DataFrame) -> CountMinSketch:
+    """Merge the many sketches of one table in one aggregation.
+
+    ``params`` holds one parameter row per sketch and ``cells`` the cells of
+    all of them (any extra column naming the part is ignored). All sketches
+    must share depth, width, seed and hash family, checked with one small
+    aggregate over the parameter rows; an empty parameter table is an error.
+    """
+    shapes = params.select("depth", "width", "seed", "hash_family", "key_type").distinct()
+    found = shapes.limit(2).collect()
+    if not found:
+        raise ValueError("nothing to merge: no sketches given")
+    if len(found) > 1:
+        raise ValueError(f"cannot merge sketches of different shape or hashing: {found}")
+    r = found[0]
+    merged = (cells.groupBy("hash_row", "bucket")
+              .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+              .where(F.col("cnt") > 0))
+    return from_cells(merged, SketchParams(depth=r.depth, width=r.width, seed=r.seed,
+                                           hash_family=r.hash_family, key_type=r.key_type))
+
+
 def params_frame(spark: SparkSession, sketch: CountMinSketch) -> DataFrame:
     """The one-row parameter table, with the total computed by Spark."""
     p = sketch.params

@@ -18,7 +18,6 @@ from tidewords.operators.countmin import SketchParams
 from tidewords.operators.sampling import sample_posts
 from tidewords.operators.topk import heavy_hitters
 from tidewords.operators.topk import top_k_floor as floor_of
-from tidewords.functions.text import split_words
 from tidewords.operators.words import drop_stop_words, kept_tokens, term_counts
 from tidewords.operators.words import kept_words as kept_word_stream
 from tidewords.functions.text import explode_words
@@ -136,15 +135,17 @@ def cms_build_long_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily word sketches (one per UTC date) merged into one.
 
-    The daily sketches are built in one pass as a table partitioned by day,
-    with one parameter row per day; the merge loads each day's sketch and
-    adds them cell by cell after checking that their parameters agree.
+    The daily sketches are built in one pass into a cells table partitioned
+    by day, with one parameter row per day; the merge checks that all
+    parameter rows agree and adds the cells of every day in one aggregate,
+    however many days there are.
     """
     params = TRENDING_SKETCH
     posts = spread(read_posts(spark, data_dir).select(
-        "text", F.to_date(F.col("created_at")).alias("day")))
-    daily_words = drop_stop_words(_words_with_day(posts), read_stop_words(spark, data_dir))
-    counts = daily_words.groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
+        "id", "text", F.to_date(F.col("created_at")).alias("day")))
+    words = drop_stop_words(explode_words(posts, extra_cols=["day"]),
+                            read_stop_words(spark, data_dir))
+    counts = words.groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
     keyed = countmin.bucket_rows(counts, "term", params)
     daily_cells = keyed.groupBy("day", "hash_row", "bucket").agg(
         F.sum("count").cast("bigint").alias("cnt"))
@@ -157,29 +158,9 @@ def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(params.seed).alias("seed"), F.lit(params.hash_family).alias("hash_family"),
         F.lit(params.key_type).alias("key_type"), "total")
     daily_params.write.parquet(f"{ws}/daily/params")
-    sketches = load_partitioned_sketches(spark, f"{ws}/daily")
-    return countmin.merge(sketches).cells
-
-
-def _words_with_day(posts: DataFrame) -> DataFrame:
-    return posts.select("day", F.explode(split_words(F.col("text"))).alias("term")) \
-        .select("day", F.lower("term").alias("term"))
-
-
-def load_partitioned_sketches(spark: SparkSession, path: str,
-                              part_col: str = "day") -> list[countmin.CountMinSketch]:
-    """The sketches of a table partitioned by ``part_col`` (one parameter row
-    per part), as a list ready for :func:`countmin.merge`. Only the parameter
-    rows, one per sketch, come to the driver."""
-    rows = spark.read.parquet(f"{path}/params").collect()
-    cells = spark.read.parquet(f"{path}/cells")
-    out = []
-    for r in rows:
-        p = SketchParams(depth=r.depth, width=r.width, seed=r.seed,
-                         hash_family=r.hash_family, key_type=r.key_type)
-        part = cells.where(F.col(part_col) == F.lit(r[part_col])).drop(part_col)
-        out.append(countmin.from_cells(part, p))
-    return out
+    merged = countmin.merge_table(spark.read.parquet(f"{ws}/daily/cells"),
+                                  spark.read.parquet(f"{ws}/daily/params"))
+    return merged.cells
 
 
 def cms_summary(spark: SparkSession, data_dir: str) -> DataFrame:
