@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewords import schemas
-from tidewords.functions.text import explode_words
 from tidewords.operators import countmin, docstore
 from tidewords.operators import search as S
 from tidewords.operators.countmin import CELLS_SCHEMA, SketchParams
@@ -28,7 +27,7 @@ from tidewords.operators.entities import entities_of_unique_posts
 from tidewords.operators.ingest import accepted_posts, parse_lines, rejected_lines
 from tidewords.operators.topk import heavy_hitters
 from tidewords.operators.tracking import matching_posts
-from tidewords.operators.words import drop_stop_words, kept_words, term_counts
+from tidewords.operators.words import kept_words, term_counts
 from tidewords.plans.search import index_store
 from tidewords.session import new_workspace, stream_path
 from tidewords.sources.tables import read_stop_words, read_tracked_phrases
