@@ -19,7 +19,7 @@ from tidewords.operators.entities import extract_entities as entity_rows
 from tidewords.operators.entities import hashtag_posts
 from tidewords.operators.topk import heavy_hitters
 from tidewords.plans.io import write_then_read
-from tidewords.plans.trending import TOP_K, TRENDING_SKETCH
+from tidewords.plans.trending import TOP_K, TRENDING_SKETCH, sql_lower
 from tidewords.session import new_workspace
 from tidewords.sources.tables import read_posts
 
@@ -140,7 +140,7 @@ raw_ents AS (
     CASE WHEN in_reply_to_status_id > 0 THEN CAST(in_reply_to_status_id AS VARCHAR) END FROM p
   UNION ALL SELECT id, "user".id, created_at, 'url', coalesce(u.u.expanded_url, u.u.url)
   FROM p, LATERAL (SELECT unnest(p.urls) AS u) u
-  UNION ALL SELECT id, "user".id, created_at, 'hashtag', lower(h.h."text")
+  UNION ALL SELECT id, "user".id, created_at, 'hashtag', """ + sql_lower('h.h."text"') + """
   FROM p, LATERAL (SELECT unnest(p.hashtags) AS h) h
   UNION ALL SELECT id, "user".id, created_at, 'source', source FROM p
   UNION ALL SELECT id, "user".id, created_at, 'place_country-code', place.country_code FROM p

@@ -244,7 +244,7 @@ FROM count_requests q JOIN answers a ON a.k = q.key""")
 # All lower-cased words with counts, stop words included.
 ALL_WORDS_CTE = """
 all_words AS (
-  SELECT lower(w.piece) AS term, count(*) AS cnt
+  SELECT """ + trending.sql_lower("w.piece") + """ AS term, count(*) AS cnt
   FROM posts p, LATERAL (SELECT unnest(string_split(p.text, ' ')) AS piece) w
   WHERE p.text IS NOT NULL AND w.piece <> ''
   GROUP BY 1)"""

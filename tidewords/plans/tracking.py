@@ -59,10 +59,10 @@ def split_on(spark: SparkSession, data_dir: str, delimiter: str = " ") -> DataFr
 
 MATCHES_CTE = """
 ptoks AS (
-  SELECT phrase_id, list_distinct(regexp_extract_all(lower(phrase), '[\\p{L}\\p{N}_]+')) AS pt
+  SELECT phrase_id, list_distinct(regexp_extract_all(""" + trending.sql_lower("phrase") + """, '[\\p{L}\\p{N}_]+')) AS pt
   FROM tracked_phrases),
 rtoks AS (
-  SELECT DISTINCT id, list_distinct(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+')) AS rt
+  SELECT DISTINCT id, list_distinct(regexp_extract_all(""" + trending.sql_lower("text") + """, '[\\p{L}\\p{N}_]+')) AS rt
   FROM posts WHERE text IS NOT NULL),
 matches AS (
   SELECT DISTINCT r.id, p.phrase_id FROM rtoks r JOIN ptoks p

@@ -263,14 +263,22 @@ def sampled_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # plain statements of what the jobs above compute, used by the tests.
 # ---------------------------------------------------------------------------
 
+# Lower-case as Spark does: DuckDB's lower maps a capital sigma to the medial
+# form everywhere, Spark (full Unicode case mapping) uses the final form at the
+# end of a word, so the reference SQL marks those sigmas first.
+def sql_lower(expr: str) -> str:
+    return ("lower(regexp_replace(" + expr + ", '([\\p{Lu}\\p{Ll}\\p{Lt}])Σ"
+            "([^\\p{Lu}\\p{Ll}\\p{Lt}]|$)', '\\1ς\\2', 'g'))")
+
+
 # Kept words: text split on ' ', empty pieces dropped, lower-cased, exact stop words removed.
 KEPT_WORDS_CTE = """
 kept AS (
-  SELECT p.id AS post_id, CAST(s.i - 1 AS INTEGER) AS pos, lower(s.piece) AS term
+  SELECT p.id AS post_id, CAST(s.i - 1 AS INTEGER) AS pos, """ + sql_lower("s.piece") + """ AS term
   FROM (SELECT id, list_filter(string_split(text, ' '), lambda x: x <> '') AS pieces
         FROM posts WHERE text IS NOT NULL) p,
        LATERAL (SELECT unnest(p.pieces) AS piece, generate_subscripts(p.pieces, 1) AS i) s
-  WHERE lower(s.piece) NOT IN (SELECT term FROM stop_words))"""
+  WHERE """ + sql_lower("s.piece") + """ NOT IN (SELECT term FROM stop_words))"""
 
 # Count-Min cells over a counted vocabulary vocab(term, cnt) at depth D, width W, seed 10.
 def _cms_ctes(depth: int, width: int, vocab: str = "vocab", key: str = "term") -> str:
@@ -377,7 +385,7 @@ ACCOUNT_ACTIVITY_ESTIMATE_SQL = ("WITH vocab AS (SELECT CAST(\"user\".id AS VARC
 TOKENS_CTE = """
 toks AS (
   SELECT p.id AS post_id, t.term
-  FROM posts p, LATERAL (SELECT unnest(regexp_extract_all(lower(p.text), '[\\p{L}\\p{N}_]+')) AS term) t
+  FROM posts p, LATERAL (SELECT unnest(regexp_extract_all(""" + sql_lower("p.text") + """, '[\\p{L}\\p{N}_]+')) AS term) t
   WHERE p.text IS NOT NULL AND t.term NOT IN (SELECT term FROM stop_words))"""
 
 TRENDING_TOKENS_SQL = ("WITH " + TOKENS_CTE
