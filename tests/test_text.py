@@ -36,3 +36,8 @@ def test_search_tokens_split_on_punctuation_and_marks(spark):
     df = spark.createDataFrame([("Love, LOVE! cafe\u0301 of,the_x 42",)], "text string")
     got = df.select(tokens(F.col("text")).alias("t")).first().t
     assert got == ["love", "love", "cafe", "of", "the_x", "42"]
+
+
+def test_lower_case_uses_the_final_sigma_at_word_end(spark):
+    rows = explode_words(_posts(spark, ["ΟΔΟΣ ΣΟΦΙΑΣ, ΒΧΣ"])).collect()
+    assert [r.term for r in sorted(rows, key=lambda r: r.pos)] == ["οδος", "σοφιας,", "βχς"]
