@@ -93,4 +93,16 @@ def test_reasons_and_decoding(spark):
                            "malformed JSON or a field of the wrong type"]
     ok = rows[6]
     assert ok.reason is None and ok.p.text == "café"
+    assert ok.p.user.id == 1 and ok.p.id == 8
     assert str(ok["__created_at"]) == "2026-03-05 11:34:56.789000"
+
+
+def test_string_fields_must_hold_strings(spark):
+    # made-up lines: a number or boolean where a string belongs, and a clean one
+    head = '{"id":9,"user":{"id":1,"screen_name":"ok"},"created_at":"2026-03-05T12:34:56Z"'
+    lines = [head + ',"text":12}', head + ',"hashtags":[{"text":"a"},{"text":5}]}',
+             '{"id":9,"user":{"id":1,"screen_name":true},"created_at":"2026-03-05T12:34:56Z"}',
+             head + ',"urls":[{"url":"u","expanded_url":3}]}', head + ',"place":{"full_name":1}}',
+             head + ',"text":null,"urls":[{"url":"u","expanded_url":null},null],"hashtags":[]}']
+    rows = parse_lines(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert [r.reason for r in rows] == ["a string field holds another JSON type"] * 5 + [None]

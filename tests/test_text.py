@@ -52,7 +52,6 @@ def test_projections(spark):
     rows = sorted(project_posts(posts).collect(), key=lambda r: r.post_id)
     assert [(r.text, r.post_id, r.screen_name) for r in rows] == [
         ("Hi there", 1, "u1"), (None, 2, "u2")]
-    assert [r.sentence for r in select_text(posts).collect()] in (
-        [["Hi there"], [None]], ["Hi there", None], [None, "Hi there"])
+    assert sorted(r.sentence or "" for r in select_text(posts).collect()) == ["", "Hi there"]
     keys = document_keys(build_documents(posts)).collect()
     assert [(k.index_name, k.doc_type) for k in keys] == [("my_index", "my_type")]

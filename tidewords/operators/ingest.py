@@ -7,9 +7,12 @@ absent, null or of its declared type. Unknown fields are ignored. Anything
 else is rejected with a reason, and the job carries on.
 
 Parsing is one ``from_json`` per line in permissive mode: a field of the
-wrong type marks the line as corrupt instead of failing the job, and the
-checks are column expressions, so accepted and rejected rows come out of the
-same narrow stage without a shuffle.
+wrong type marks the line as corrupt instead of failing the job. The JSON
+reader turns a number or boolean found where a string belongs into its text,
+so string fields are also checked on the line parsed as a variant, whose
+``schema_of_variant`` names each value's JSON type. All checks are column
+expressions, so accepted and rejected rows come out of the same narrow stage
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +33,33 @@ PARSE_SCHEMA = T.StructType(
 # ISO 8601 date and time with a zone: Z or an offset such as +01:00.
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
+# String fields of a post: at the top level, inside objects, inside array elements.
+STRING_PATHS = ["$.text", "$.source", "$.user.screen_name", "$.place.country_code",
+                "$.place.full_name"]
+ARRAY_STRING_FIELDS = [("hashtags", "text"), ("urls", "url"), ("urls", "expanded_url")]
+
+# JSON types a string field may hold: a string, a null, or nothing at all.
+STRING_TYPES = ("STRING", "VOID", "")
+
+
+def _strings_are_strings() -> Column:
+    """True when every string field of the line (parsed as the variant
+    ``__v``) is a string or null."""
+    checks = []
+    for path in STRING_PATHS:
+        kind = F.coalesce(F.expr(f"schema_of_variant(variant_get(__v, '{path}'))"), F.lit(""))
+        checks.append(kind.isin(*STRING_TYPES))
+    for array_field, key in ARRAY_STRING_FIELDS:
+        schema = F.coalesce(F.expr(f"schema_of_variant(variant_get(__v, '$.{array_field}'))"),
+                            F.lit(""))
+        kind = F.regexp_extract(schema, f"(?:<|, ){key}: (\\w+)", 1)
+        checks.append(kind.isin(*STRING_TYPES))
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & c
+    return out
+
+
 REJECT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("reason", T.StringType()),
@@ -47,7 +77,8 @@ def parse_lines(raw: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = raw.select(
         F.col(value_col).alias("value"), trimmed.alias("__t"),
         F.from_json(F.col(value_col), PARSE_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("p"))
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("p"),
+        F.expr(f"try_parse_json({value_col})").alias("__v"))
     created = F.col("p.created_at")
     ts = F.expr("try_cast(p.created_at AS timestamp)")
     reason = (F.when(F.col("value").isNull() | (F.col("__t") == ""), F.lit("empty line"))
@@ -55,6 +86,7 @@ def parse_lines(raw: DataFrame, value_col: str = "value") -> DataFrame:
                     F.lit("not one JSON object"))
               .when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(),
                     F.lit("malformed JSON or a field of the wrong type"))
+              .when(~_strings_are_strings(), F.lit("a string field holds another JSON type"))
               .when(F.col("p.id").isNull(), F.lit("missing integer id"))
               .when(F.col("p.user").isNull() | F.col("p.user.id").isNull(),
                     F.lit("missing user object with an integer id"))
