@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewords.functions import hashing
+from tidewords.functions import hashing, utc_instant
 from tidewords.operators import bloom
 from tidewords.operators.bloom import BloomParams
 from tidewords.operators.words import term_counts
@@ -27,6 +27,9 @@ STOP_CAPACITY = 10000
 # Shape used when filters over post words are merged: 2^24 bits, 7 hashes, seed 10.
 MERGE_FILTER = BloomParams(bits=16777216, hashes=7, seed=10)
 
+# Posts created before this UTC instant form the first of the two merged filters.
+WEEK_SPLIT = "2026-03-09 00:00:00"
+
 # Filters sized by rate aim at this false-positive rate.
 TARGET_RATE = 0.0001
 
@@ -143,7 +146,7 @@ def bloom_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two filters over the words of the first and second week of posts,
     merged by OR: equal to one filter over all words."""
     posts = spread(read_posts(spark, data_dir).select("id", "text", "created_at"))
-    split = F.col("created_at") < F.lit("2026-03-09 00:00:00").cast("timestamp")
+    split = F.col("created_at") < utc_instant(WEEK_SPLIT)
     parts = []
     for cond in (split, ~split | F.col("created_at").isNull()):
         words = trending.explode_words(posts.where(cond).select("id", "text"))

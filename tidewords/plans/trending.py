@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewords.functions import hashing
+from tidewords.functions import hashing, utc_day
 from tidewords.operators import countmin
 from tidewords.operators.common import broadcast_if_small, rank_top
 from tidewords.operators.countmin import SketchParams
@@ -142,7 +142,7 @@ def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     params = TRENDING_SKETCH
     posts = spread(read_posts(spark, data_dir).select(
-        "id", "text", F.to_date(F.col("created_at")).alias("day")))
+        "id", "text", utc_day(F.col("created_at")).alias("day")))
     words = drop_stop_words(explode_words(posts, extra_cols=["day"]),
                             read_stop_words(spark, data_dir))
     counts = words.groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
