@@ -114,3 +114,31 @@ def test_leftovers_of_a_failed_attempt_are_ignored(spark, scratch):
     jobs.apply_sketch_batch(counts, 1, root)
     total = jobs.latest_cells(spark, root).where("hash_row = 0").agg(F.sum("cnt")).first()[0]
     assert total == 4
+
+
+def test_queries_split_across_batches_are_answered_on_all_clauses(spark, sf0001, scratch):
+    from tidewords.operators import search as S
+
+    store = search.index_store(spark, sf0001, "stream-search-test")
+    clauses = spark.read.schema(schemas.SEARCH_CLAUSES).parquet(
+        f"{sf0001}/search_clauses.parquet").dropDuplicates(["query_id", "clause_id"])
+    inbox = f"{scratch}/clauses"
+    clauses.where("clause_id = 0").coalesce(1).write.parquet(f"{inbox}/a")
+    clauses.where("clause_id > 0").coalesce(1).write.parquet(f"{inbox}/b")
+    files = f"{scratch}/landed"
+    os.makedirs(files)
+    for part in ("a", "b"):
+        for name in sorted(os.listdir(f"{inbox}/{part}")):
+            if name.endswith(".parquet"):
+                os.link(f"{inbox}/{part}/{name}", f"{files}/{part}-{name}")
+    stream = (spark.readStream.schema(schemas.SEARCH_CLAUSES)
+              .option("maxFilesPerTrigger", 1).parquet(files))
+    root = f"{scratch}/answers"
+    jobs.run_search(stream, store, root)
+    assert state.latest_version(spark, root) == 1
+    got = sorted((r.query_id, r.doc_key) for r in jobs.search_answers(spark, root).collect())
+    docs = docstore.read_documents(spark, store)
+    post = docstore.read_postings(spark, store)
+    want = sorted((r.query_id, r.doc_key)
+                  for r in S.search_hits(clauses, docs, post).collect())
+    assert got == want
