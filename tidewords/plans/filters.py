@@ -16,7 +16,7 @@ from tidewords.operators import bloom
 from tidewords.operators.bloom import BloomParams
 from tidewords.operators.words import term_counts
 from tidewords.plans import trending
-from tidewords.plans.io import spread
+from tidewords.plans.io import spread, write_then_read
 from tidewords.session import new_workspace
 from tidewords.sources.tables import read_count_requests, read_posts, read_stop_words
 
@@ -86,7 +86,8 @@ def bloom_filtered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Words are counted first, so each distinct word is tested once; the test
     keeps the counts' partitioning by term and adds no shuffle.
     """
-    counts = _all_word_counts(spark, data_dir)
+    ws = new_workspace(spark, "bloom_filtered_counts")
+    counts = write_then_read(_all_word_counts(spark, data_dir), f"{ws}/counts")
     present = bloom.membership(stop_filter(spark, data_dir), counts, "term")
     return counts.join(present, "term").where(~F.col("present")).select("term", "count")
 
@@ -144,16 +145,20 @@ def bloom_build_by_rate(spark: SparkSession, data_dir: str,
 
 def bloom_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two filters over the words of the first and second week of posts,
-    merged by OR: equal to one filter over all words."""
+    merged by OR: equal to one filter over all words.
+
+    Posts are read and tokenized once into the distinct (week, word) pairs,
+    which are written; each week's filter is built from that table.
+    """
     posts = spread(read_posts(spark, data_dir).select("id", "text", "created_at"))
-    split = F.col("created_at") < utc_instant(WEEK_SPLIT)
-    parts = []
-    for cond in (split, ~split | F.col("created_at").isNull()):
-        words = trending.explode_words(posts.where(cond).select("id", "text"))
-        parts.append(bloom.build(words, "term", MERGE_FILTER))
+    first_week = F.coalesce(F.col("created_at") < utc_instant(WEEK_SPLIT), F.lit(False))
+    words = trending.explode_words(posts.select("id", "text", first_week.alias("first_week")),
+                                   extra_cols=["first_week"])
     ws = new_workspace(spark, "bloom_merge")
+    weekly = write_then_read(words.select("first_week", "term").distinct(), f"{ws}/weekly_words")
     stored = []
-    for i, part in enumerate(parts):
+    for i, week in enumerate((True, False)):
+        part = bloom.build(weekly.where(F.col("first_week") == week), "term", MERGE_FILTER)
         bloom.save(part, f"{ws}/part-{i}")
         stored.append(bloom.load(spark, f"{ws}/part-{i}"))
     return bloom.merge(stored).words

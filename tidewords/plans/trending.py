@@ -236,10 +236,17 @@ def top_k_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_activity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated posts rows per author from a sketch keyed by user id."""
+    """Estimated posts rows per author from a sketch keyed by user id.
+
+    Rows are counted per author once (map-side, so the automated account
+    that writes a tenth of the posts costs one row per task) and that small
+    table is written, then both built into the sketch and estimated.
+    """
     params = SketchParams(depth=20, width=100, seed=10, key_type=hashing.LONG_KEY)
     per_author = read_posts(spark, data_dir).groupBy(F.col("user.id").alias("user_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("posts"))
+    ws = new_workspace(spark, "account_activity_estimate")
+    per_author = write_then_read(per_author, f"{ws}/authors")
     sketch = countmin.build(per_author, "user_id", params, weight_col="posts")
     return countmin.estimate(sketch, per_author, "user_id")
 
@@ -249,13 +256,15 @@ def trending_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     punctuation no longer splits counts."""
     posts = spread(read_posts(spark, data_dir).select("id", "text"))
     counts = term_counts(kept_tokens(posts, read_stop_words(spark, data_dir)))
-    return sketch_top_k(counts)
+    ws = new_workspace(spark, "trending_tokens")
+    return sketch_top_k(counts, store_path=f"{ws}/sketch")
 
 
 def sampled_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words over the repeatable one-percent sample of posts."""
     posts = sample_posts(read_posts(spark, data_dir).select("id", "text"), 0.01, 10)
-    return sketch_top_k(_counts(spark, data_dir, posts))
+    ws = new_workspace(spark, "sampled_trending_terms")
+    return sketch_top_k(_counts(spark, data_dir, posts), store_path=f"{ws}/sketch")
 
 
 # ---------------------------------------------------------------------------
