@@ -125,8 +125,9 @@ def run_word_sketch(posts: DataFrame, stop_words: DataFrame, state_root: str,
                     k: int | None = None) -> None:
     """Keep the word sketch (and, with ``k``, the top words) over a post stream."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = term_counts(kept_words(batch.select("id", "text"), stop_words))
+        counts = term_counts(kept_words(batch.select("id", "text"), stop_words)).persist()
         apply_sketch_batch(counts, batch_id, state_root, k=k)
+        counts.unpersist()
     run_batches(posts.select("id", "text"), handle, state_root)
 
 
@@ -139,8 +140,10 @@ def run_hashtag_sketch(posts: DataFrame, state_root: str, k: int = TOP_K) -> Non
             lambda t: t.isNotNull()))).alias("hashtag"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("hashtag").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+        counts = batch.groupBy("hashtag").agg(
+            F.count(F.lit(1)).cast("bigint").alias("count")).persist()
         apply_sketch_batch(counts, batch_id, state_root, k=k, key_col="hashtag")
+        counts.unpersist()
     run_batches(tags, handle, state_root)
 
 
@@ -259,7 +262,9 @@ def run_track_keywords(posts: DataFrame, phrases: DataFrame, state_root: str) ->
         if state.is_committed(spark, state_root, batch_id):
             return
         attempt = state.new_attempt()
+        batch.persist()
         state.write_part(matching_posts(batch, phrases), state_root, "matches", batch_id, attempt)
+        batch.unpersist()
         state.commit(spark, state_root, batch_id, attempt)
     run_batches(posts, handle, state_root)
 
@@ -354,6 +359,7 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
         if state.is_committed(spark, state_root, batch_id):
             return
         attempt = state.new_attempt()
+        batch.persist()
         earlier = state.read_appended(spark, state_root, "clauses", schemas.SEARCH_CLAUSES)
         state.write_part(batch.select(*schemas.SEARCH_CLAUSES.fieldNames()), state_root,
                          "clauses", batch_id, attempt)
@@ -367,6 +373,7 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
         state.write_part(touched, state_root, "answered", batch_id, attempt)
         state.write_part(hits.select("query_id", "doc_key", "text", "count"), state_root,
                          "hits", batch_id, attempt)
+        batch.unpersist()
         state.commit(spark, state_root, batch_id, attempt)
     run_batches(clauses, handle, state_root)
 
