@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewords import schemas
-from tidewords.operators import countmin, docstore
+from tidewords.functions.text import explode_words
+from tidewords.operators import bloom, countmin, docstore
 from tidewords.operators import search as S
 from tidewords.operators.countmin import CELLS_SCHEMA, SketchParams
 from tidewords.operators.entities import entities_of_unique_posts
@@ -28,6 +29,7 @@ from tidewords.operators.ingest import accepted_posts, parse_lines, rejected_lin
 from tidewords.operators.topk import heavy_hitters
 from tidewords.operators.tracking import matching_posts
 from tidewords.operators.words import kept_words, term_counts
+from tidewords.plans.filters import stored_stop_filter
 from tidewords.plans.search import index_store
 from tidewords.session import new_workspace, stream_path
 from tidewords.sources.tables import read_stop_words, read_tracked_phrases
@@ -131,6 +133,22 @@ def run_word_sketch(posts: DataFrame, stop_words: DataFrame, state_root: str,
     run_batches(posts.select("id", "text"), handle, state_root)
 
 
+def run_bloom_stop_sketch(posts: DataFrame, stop_filter: bloom.BloomFilter, state_root: str,
+                          k: int = TOP_K) -> None:
+    """Keep the word sketch and top words over a post stream, dropping the
+    words the stop filter holds (false positives included), as the live
+    trending job filters. Each batch's words are counted first, so every
+    distinct word is tested against the broadcast filter once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = term_counts(explode_words(batch.select("id", "text")))
+        present = bloom.membership(stop_filter, counts, "term")
+        kept = counts.join(present, "term").where(~F.col("present")).select(
+            "term", "count").persist()
+        apply_sketch_batch(kept, batch_id, state_root, k=k)
+        kept.unpersist()
+    run_batches(posts.select("id", "text"), handle, state_root)
+
+
 def run_hashtag_sketch(posts: DataFrame, state_root: str, k: int = TOP_K) -> None:
     """Keep the hashtag sketch and top hashtags over a post stream, each
     post's lower-cased hashtags counted once per post id."""
@@ -165,6 +183,15 @@ def stream_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_top(spark, root)
 
 
+def stream_trending_terms_bloom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five words after the whole post stream, stop words removed
+    by the stored stop-word Bloom filter."""
+    root = new_workspace(spark, "stream_trending_terms_bloom_stop")
+    stop = stored_stop_filter(spark, data_dir, "stream_trending_terms_bloom_stop_filter")
+    run_bloom_stop_sketch(_posts(spark, data_dir), stop, root)
+    return latest_top(spark, root)
+
+
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five hashtags after the whole post stream."""
     root = new_workspace(spark, "stream_trending_hashtags")
