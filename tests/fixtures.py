@@ -1,4 +1,4 @@
-"""Small tables built by the tests: six posts modelled on a love/hate run,
+"""Small tables built by the tests: six short posts about love and hate,
 with the stop words i, the, and, in, a. All content is made up."""
 
 from __future__ import annotations
