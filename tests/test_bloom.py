@@ -79,3 +79,16 @@ def test_word_layout(spark):
     f = bloom.build(_keys(spark, ["k"]), "key", BloomParams(bits=10 ** 6, hashes=6))
     for r in f.words.collect():
         assert 0 <= r.word_idx < (10 ** 6 + 31) // 32 and 0 < r.bits < 2 ** 32
+
+
+def test_filter_jobs_keep_their_laws(spark, sf0001, odd):
+    from tidewords.plans import filters
+
+    for d in (sf0001, odd):
+        rows = filters.seen_post_targets(spark, d).collect()
+        assert rows and all(r.probably_seen for r in rows if r.seen)
+        stop = {r.term for r in spark.read.parquet(f"{d}/stop_words.parquet").collect()}
+        answers = filters.bloom_contains(spark, d).collect()
+        assert all(r.present for r in answers if r.key in stop)
+        summary = filters.bloom_summary(spark, d).first()
+        assert summary.set_bits <= 10 * len(stop) and summary.bits == 150080
