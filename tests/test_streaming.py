@@ -142,3 +142,21 @@ def test_queries_split_across_batches_are_answered_on_all_clauses(spark, sf0001,
     want = sorted((r.query_id, r.doc_key)
                   for r in S.search_hits(clauses, docs, post).collect())
     assert got == want
+
+
+def test_hashtags_count_each_post_once_when_a_file_arrives_twice(spark, sf0001, posts_files,
+                                                                  scratch):
+    inbox = f"{scratch}/inbox"
+    for part in range(3):
+        _land(posts_files, inbox, part)
+    for name in os.listdir(f"{posts_files}/part0"):
+        if name.endswith(".parquet"):
+            os.link(f"{posts_files}/part0/{name}", f"{inbox}/again-{name}")
+    root = f"{scratch}/tags"
+    jobs.run_hashtag_sketch(_stream_from(spark, inbox, [0, 1, 2, 0]), root)
+    exact = {r.hashtag: r.posts for r in entities.hashtag_counts(spark, sf0001).collect()}
+    total = jobs.latest_cells(spark, root).where("hash_row = 0").agg(F.sum("cnt")).first()[0]
+    assert total == sum(exact.values())
+    top = {r.hashtag: r.estimate for r in jobs.latest_top(spark, root, "hashtag").collect()}
+    assert all(exact[t] <= e for t, e in top.items())
+    assert all(t in top for t, c in exact.items() if c > min(top.values()))
