@@ -183,6 +183,15 @@ def stream_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_top(spark, root)
 
 
+def stream_top_k_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least frequent member of the running top five words after the
+    whole post stream: the last row of the latest top list."""
+    root = new_workspace(spark, "stream_top_k_floor")
+    run_word_sketch(_posts(spark, data_dir), read_stop_words(spark, data_dir), root, k=TOP_K)
+    return latest_top(spark, root).orderBy(F.col("rank").desc()).limit(1).select(
+        "term", "estimate")
+
+
 def stream_trending_terms_bloom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five words after the whole post stream, stop words removed
     by the stored stop-word Bloom filter."""
