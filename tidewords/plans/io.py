@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def write_then_read(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet and return the table read back."""
     schema = schema or df.schema
