@@ -23,6 +23,7 @@ from tidewords import schemas
 from tidewords.functions.text import explode_words
 from tidewords.operators import bloom, countmin, docstore
 from tidewords.operators import search as S
+from tidewords.operators.common import rank_top_per_group
 from tidewords.operators.countmin import CELLS_SCHEMA, SketchParams
 from tidewords.operators.entities import entities_of_unique_posts
 from tidewords.operators.ingest import accepted_posts, parse_lines, rejected_lines
@@ -387,9 +388,11 @@ HIT_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()),
 QUERY_IDS = T.StructType([T.StructField("query_id", T.LongType())])
 
 
-def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
+def run_search(clauses: DataFrame, store_root: str, state_root: str,
+               top_k: int | None = None) -> None:
     """Answer each query touched by a batch of clause rows, on all of its
-    clauses received so far, against the latest committed index."""
+    clauses received so far, against the latest committed index. With
+    ``top_k``, also keep each touched query's ``top_k`` best-scored hits."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if state.is_committed(spark, state_root, batch_id):
@@ -405,21 +408,50 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str) -> None:
                    .join(touched, "query_id", "left_semi"))
         documents = docstore.read_documents(spark, store_root)
         postings = docstore.read_postings(spark, store_root)
-        hits = S.hits_with_documents(S.search_hits(current, documents, postings), documents)
+        matches = S.clause_terms(current, postings.select(*S.SCOPE, "term").distinct())
+        matches = spark.read.parquet(state.write_part(matches, state_root, "matches",
+                                                      batch_id, attempt))
+        found = spark.read.parquet(state.write_part(
+            S.search_hits(current, documents, postings, matches), state_root, "found",
+            batch_id, attempt))
+        hits = S.hits_with_documents(found, documents)
         state.write_part(touched, state_root, "answered", batch_id, attempt)
         state.write_part(hits.select("query_id", "doc_key", "text", "count"), state_root,
                          "hits", batch_id, attempt)
+        if top_k is not None:
+            scored = S.scores(current, found, documents, postings, matches)
+            ranked = rank_top_per_group(scored, ["query_id"],
+                                        [F.col("score").desc(), F.col("doc_key").asc()], top_k)
+            state.write_part(ranked.select("query_id", "rank", "doc_key", "score"), state_root,
+                             "top", batch_id, attempt)
         batch.unpersist()
         state.commit(spark, state_root, batch_id, attempt)
     run_batches(clauses, handle, state_root)
 
 
-def search_answers(spark: SparkSession, state_root: str) -> DataFrame:
-    """Each query's hits from the last batch that answered it."""
+RANKED_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()),
+                              T.StructField("rank", T.IntegerType()),
+                              T.StructField("doc_key", T.StringType()),
+                              T.StructField("score", T.DoubleType())])
+
+
+def search_answers(spark: SparkSession, state_root: str, table: str = "hits",
+                   schema: T.StructType = HIT_SCHEMA) -> DataFrame:
+    """Each query's rows of ``table`` from the last batch that answered it."""
     answered = state.read_appended(spark, state_root, "answered", QUERY_IDS, with_batch=True)
     last = answered.groupBy("query_id").agg(F.max("batch_id").alias("batch_id"))
-    hits = state.read_appended(spark, state_root, "hits", HIT_SCHEMA, with_batch=True)
-    return hits.join(last, ["query_id", "batch_id"], "left_semi").drop("batch_id")
+    rows = state.read_appended(spark, state_root, table, schema, with_batch=True)
+    return rows.join(last, ["query_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+def stream_top_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-scored hits of each query, for search clauses arriving
+    as a stream, against the index of all posts."""
+    store = index_store(spark, data_dir, "stream_top_hits")
+    root = new_workspace(spark, "stream_top_hits")
+    run_search(table_stream(spark, data_dir, "search_clauses", schemas.SEARCH_CLAUSES),
+               store, root, top_k=k)
+    return search_answers(spark, root, "top", RANKED_SCHEMA)
 
 
 def stream_search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
