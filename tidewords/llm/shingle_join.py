@@ -11,8 +11,9 @@ many documents have are no use alone and are indexed in combinations of two.
 
 Comparing all sets under a key would take the square of a group's size. Instead each set
 is first compared with the one set that leads most of its keys, which joins nearly every
-group; only sets under one key that are still apart are then compared pair by pair. No
-link that matters for the groups is lost. Comparisons use whole texts.
+group; only sets under one key that are still apart are then compared pair by pair. The
+number of keys that two sets share bounds their similarity, which spares most comparisons.
+No link that matters for the groups is lost. Comparisons use whole texts.
 """
 
 from __future__ import annotations
@@ -86,9 +87,12 @@ def frequent_shingles(docs: DataFrame, total: int) -> DataFrame:
             .orderBy(F.desc("share"), "shingle").limit(MOST_FREQUENT))
 
 
-def prefix_keys(own: np.ndarray, frequent: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The index keys of a set. ``frequent`` is sorted and has its shares beside it."""
-    most = len(own) - -(-len(own) * PERCENT // 100) + 2
+def prefix_keys(own: np.ndarray, frequent: np.ndarray, shares: np.ndarray
+                ) -> tuple[np.ndarray, int]:
+    """The index keys of a set, and how many of its shingles have no key of their own.
+    ``frequent`` is sorted and has its shares beside it."""
+    size = len(own)
+    most = size - -(-size * PERCENT // 100) + 2
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
         share = np.where(frequent[at] == own, shares[at], 0)
@@ -97,12 +101,13 @@ def prefix_keys(own: np.ndarray, frequent: np.ndarray, shares: np.ndarray) -> np
         low, high = np.triu_indices(int(combined.sum()), 1)
         common = np.sort(own[combined])
         pairs = (common[low] ^ (common[low] >> np.uint64(31))) * _STEP + common[high]
-        return np.concatenate([own[~combined], pairs])
-    return own[:most]
+        return np.concatenate([own[~combined], pairs]), size - int((~combined).sum())
+    return own[:most], size - len(own[:most])
 
 
 def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` (null for an empty set) and ``keys`` of every document."""
+    """``doc_id, n_shingles, set_key`` (null for an empty set), ``keys`` and ``unkeyed``, the
+    number of shingles without a key, of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
         for b in batches:
@@ -110,16 +115,18 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
                 part = b.slice(at, 2000)
                 sets = [shingles.of(t.as_py()) for t in part.column(1)]
                 digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-                keys = [prefix_keys(s, frequent, shares) for s in sets]
+                found = [prefix_keys(s, frequent, shares) for s in sets]
+                keys = [k for k, _ in found]
                 ends = np.cumsum([0, *map(len, keys)]).astype("int32")
                 flat = np.concatenate([np.zeros(0, "uint64"), *keys]).view("int64")
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
-                    names=["doc_id", "n_shingles", "set_key", "keys"])
+                     pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat),
+                     pa.array([n for _, n in found], pa.int64())],
+                    names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, keys array<long>")
+        run, "doc_id long, n_shingles long, set_key binary, keys array<long>, unkeyed long")
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -144,8 +151,14 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(texts("a"), "a").join(texts("b"), "b").mapInArrow(run, "a long, b long")
 
 
-def close_in_size(one: Column, other: Column) -> Column:
-    return F.least(one, other) * 100 >= F.greatest(one, other) * PERCENT
+def may_be_similar(one: Column, other: Column, keys: Column | int) -> Column:
+    """Whether two sets (structs of ``n_shingles, unkeyed``) that share so many keys can be
+    similar. Of the one whose keys end first in the common order, a shingle with a key can
+    only meet one with a key; so beyond the shared keys, at most its unkeyed ones are
+    shared."""
+    shared = keys + F.greatest(one["unkeyed"], other["unkeyed"])
+    both = one["n_shingles"] + other["n_shingles"]
+    return (100 + PERCENT) * F.least(shared, one["n_shingles"], other["n_shingles"]) >= PERCENT * both
 
 
 def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
@@ -171,27 +184,34 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
                    "members")
     leaders = members.where("doc_id = leader").select("doc_id").distinct()
     keys = indexed.join(leaders, "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", F.explode("keys").alias("key"))
+        "doc_id", F.struct("n_shingles", "unkeyed").alias("sizes"), F.explode("keys").alias("key"))
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")
                                     ).where("head < last").select("key", "head")
     shared = kept(keys.join(heads, "key"), "shared")
 
-    led = shared.where("doc_id != head").groupBy("doc_id", "head").agg(F.count("*").alias("n"))
-    best = led.groupBy("doc_id").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("b"))
+    led = shared.where("doc_id != head").groupBy("doc_id", "head").agg(
+        F.count("*").alias("n"), F.first("sizes").alias("sizes"))
+    sizes = shared.groupBy(F.col("doc_id").alias("head")).agg(F.first("sizes").alias("head_sizes"))
+    best = led.join(sizes, "head").where(may_be_similar(
+        F.col("sizes"), F.col("head_sizes"), F.col("n"))).groupBy("doc_id").agg(
+        F.max_by("head", F.struct("n", -F.col("head"))).alias("b"))
     links = kept(similar(best.withColumnRenamed("doc_id", "a"), docs).distinct(), "links-led")
     groups = connected_components(links, f"{workspace}/led")
 
     grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+        "key", "doc_id", "sizes", F.coalesce("component", "doc_id").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
         "high")).where("low < high").select("key")
     open_sets = kept(grouped.join(apart, "key"), "apart")
     one, other = open_sets.alias("one"), open_sets.alias("other")
     pairs = one.join(other, (F.col("one.key") == F.col("other.key"))
                      & (F.col("one.component") < F.col("other.component"))
-                     & close_in_size(F.col("one.n_shingles"), F.col("other.n_shingles"))).select(
+                     & may_be_similar(F.col("one.sizes"), F.col("other.sizes"), 1 << 40)).groupBy(
         F.greatest("one.doc_id", "other.doc_id").alias("a"),
-        F.least("one.doc_id", "other.doc_id").alias("b")).distinct()
+        F.least("one.doc_id", "other.doc_id").alias("b")).agg(
+        F.count("*").alias("n"), F.first("one.sizes").alias("one"),
+        F.first("other.sizes").alias("other")).where(
+        may_be_similar(F.col("one"), F.col("other"), F.col("n"))).select("a", "b")
     more = similar(kept(pairs, "pairs"), docs).distinct()
     groups = connected_components(links.unionByName(more), f"{workspace}/all")
     return members.join(groups, F.col("leader") == F.col("node"), "left").select(
