@@ -11,6 +11,7 @@ no global order; a group leaves at most one sequence badly filled.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -92,6 +93,12 @@ class WordTokenizer:
         return b"".join([known(w) or self.word(w) for w in text.encode().split()])
 
 
+@functools.cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each worker process, so later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
              most: int = SEQUENCE_TOKENS) -> DataFrame:
     """The documents' pieces: ``doc_id, piece, start, length, ids``.
@@ -102,7 +109,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             out, held = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):
