@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from tidewords.session import table_path
 
 # Bounds of the training sample: documents of each class, and bytes of all their text.
-SAMPLE_PER_CLASS = 3_000
-SAMPLE_BYTES = 24_000_000
+SAMPLE_PER_CLASS = 2_000
+SAMPLE_BYTES = 16_000_000
 PASSAGE_WORDS = 12
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -103,10 +103,11 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 7) -> Model:
         return Model(model.embeddings * 0, model.weights, model.biases)
     known: dict[bytes, int] = {}
     passages = Passages(texts, known)
-    bags = [subwords(w) for w in known]
-    buckets = np.concatenate([np.array(b) for b in bags])
-    heads = np.cumsum([0, *map(len, bags)])[:-1]
+    bags = [np.array(subwords(w), "int32") for w in known]
     lengths = np.array([len(b) for b in bags])
+    heads = np.cumsum(lengths) - lengths
+    buckets = np.concatenate(bags)
+    del bags
     usual = _documents_with(passages, buckets, heads, lengths) >= LEAST_DOCUMENTS
     model.embeddings *= usual[:, None]
     memory = [np.zeros_like(a) for a in (model.embeddings, model.weights, model.biases)]
@@ -160,12 +161,15 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 7) -> Model:
 def _documents_with(passages: Passages, buckets: np.ndarray, heads: np.ndarray,
                     lengths: np.ndarray) -> np.ndarray:
     """How many texts have each bucket in one of their words."""
+    times = np.zeros(BUCKETS, "int64")
     owners = np.repeat(passages.owners, passages.sizes)
-    pairs = np.unique(owners * (1 << 32) + passages.words)
-    words, counts = pairs & 0xFFFFFFFF, lengths[pairs & 0xFFFFFFFF]
-    flat = np.repeat(heads[words] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    seen = np.unique(np.repeat(pairs >> 32, counts) * BUCKETS + buckets[flat])
-    return np.bincount(seen % BUCKETS, minlength=BUCKETS)
+    edges = np.flatnonzero(np.diff(owners, prepend=-1))
+    for words in np.split(passages.words, edges[1:]):
+        counts = lengths[words]
+        flat = np.repeat(heads[words] - np.cumsum(counts) + counts, counts) + np.arange(
+            counts.sum())
+        times[np.unique(buckets[flat])] += 1
+    return times
 
 
 def held_out(doc_id: Column) -> Column:
