@@ -106,8 +106,8 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
     def tile(table: pa.Table) -> pa.Table:
         def side(query: bool) -> tuple[np.ndarray, np.ndarray]:
             rows = table.filter(pc.equal(table["is_query"], query)).sort_by("id")
-            return rows["id"].to_numpy(), np.array(
-                rows["vector"].combine_chunks().flatten()).reshape(len(rows), -1)
+            values = np.array(rows["vector"].combine_chunks().flatten())
+            return rows["id"].to_numpy(), values.reshape(len(rows), len(values) // max(len(rows), 1))
 
         (ids, block), (asked, wanted) = side(False), side(True)
         out = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
