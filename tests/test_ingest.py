@@ -106,3 +106,14 @@ def test_string_fields_must_hold_strings(spark):
              head + ',"text":null,"urls":[{"url":"u","expanded_url":null},null],"hashtags":[]}']
     rows = parse_lines(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
     assert [r.reason for r in rows] == ["a string field holds another JSON type"] * 5 + [None]
+
+
+def test_only_one_standard_object_per_line(spark):
+    # Invented lines: the first and the last are valid, the others deliberately broken.
+    head = '{"id":1,"user":{"id":2},"created_at":"2026-03-02T10:00:00Z"'
+    lines = [head + "}", head + '} {"x":1}', head + "} junk}", head.replace('"', "'") + "}",
+             head + ',"in_reply_to_user_id":NaN}', head + ',"id":3}',
+             head + ',"hashtags":[{"text":5}]}',
+             head + ',"hashtags":[{"more":{"text":5},"text":"a"}]}']
+    parsed = parse_lines(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert [r.reason is None for r in parsed] == [True, *[False] * 6, True]

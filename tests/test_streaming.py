@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidewords import schemas
 from tidewords.operators import docstore
 from tidewords.plans import entities, search, trending
+from tidewords.plans import tracking as tracking_plans
+from tidewords.sources.tables import read_posts
 from tidewords.streaming import jobs, state
 
 
@@ -160,3 +162,22 @@ def test_hashtags_count_each_post_once_when_a_file_arrives_twice(spark, sf0001,
     top = {r.hashtag: r.estimate for r in jobs.latest_top(spark, root, "hashtag").collect()}
     assert all(exact[t] <= e for t, e in top.items())
     assert all(t in top for t, c in exact.items() if c > min(top.values()))
+
+
+def test_chosen_posts_trend_alike_after_restart_and_replay(spark, scratch, sf0001):
+    phrases = jobs.read_tracked_phrases(spark, sf0001)
+    stop = jobs.read_stop_words(spark, sf0001)
+    want = jobs.stream_tracked_trending_terms(spark, sf0001).collect()
+    assert want == tracking_plans.tracked_trending_terms(spark, sf0001).collect()
+    assert (jobs.stream_sampled_trending_terms(spark, sf0001).collect()
+            == trending.sampled_trending_terms(spark, sf0001).collect())
+
+    def choose(batch):
+        return jobs.matching_posts(batch, phrases)
+
+    posts = read_posts(spark, sf0001).select("id", "text")
+    for _ in range(2):
+        jobs.run_word_sketch(jobs._posts(spark, sf0001), stop, scratch, k=5, choose=choose)
+        counts = jobs.term_counts(jobs.kept_words(choose(posts), stop))
+        jobs.apply_sketch_batch(counts, 0, scratch, k=5)
+    assert jobs.latest_top(spark, scratch).collect() == want

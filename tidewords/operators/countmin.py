@@ -253,7 +253,7 @@ def save(sketch: CountMinSketch, path: str, mode: str = "errorifexists") -> None
     finds it knows the cells are complete.
     """
     spark = sketch.cells.sparkSession
-    sketch.cells.coalesce(1).write.mode(mode).parquet(f"{path}/cells")
+    sketch.cells.repartition(1).write.mode(mode).parquet(f"{path}/cells")
     saved = from_cells(spark.read.schema(CELLS_SCHEMA).parquet(f"{path}/cells"), sketch.params)
     params_frame(spark, saved).coalesce(1).write.mode(mode).parquet(f"{path}/params")
 

@@ -42,22 +42,29 @@ ARRAY_STRING_FIELDS = [("hashtags", "text"), ("urls", "url"), ("urls", "expanded
 STRING_TYPES = ("STRING", "VOID", "")
 
 
+def _is_text(value: str) -> str:
+    """SQL: whether a variant is a string, a null or missing."""
+    return f"coalesce(schema_of_variant({value}), '') IN {STRING_TYPES}"
+
+
 def _strings_are_strings() -> Column:
     """True when every string field of the line (parsed as the variant
     ``__v``) is a string or null."""
-    checks = []
-    for path in STRING_PATHS:
-        kind = F.coalesce(F.expr(f"schema_of_variant(variant_get(__v, '{path}'))"), F.lit(""))
-        checks.append(kind.isin(*STRING_TYPES))
-    for array_field, key in ARRAY_STRING_FIELDS:
-        schema = F.coalesce(F.expr(f"schema_of_variant(variant_get(__v, '$.{array_field}'))"),
-                            F.lit(""))
-        kind = F.regexp_extract(schema, f"(?:<|, ){key}: (\\w+)", 1)
-        checks.append(kind.isin(*STRING_TYPES))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+    checks = [_is_text(f"variant_get(__v, '{path}')") for path in STRING_PATHS]
+    checks += [f"coalesce(forall(try_variant_get(__v, '$.{field}', 'array<variant>'), "
+               f"e -> {_is_text(f"variant_get(e, '$.{key}')")}), true)"
+               for field, key in ARRAY_STRING_FIELDS]
+    return F.expr(" AND ".join(checks))
+
+
+def _one_json_value(value: Column) -> Column:
+    """True when the text is exactly one value of standard JSON, without repeated keys.
+
+    As the only element of a list it must leave no room for a second one; a JSON reader
+    alone would take the first object of a line and forget the rest.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    return listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
 
 
 REJECT_SCHEMA = T.StructType([
@@ -84,6 +91,7 @@ def parse_lines(raw: DataFrame, value_col: str = "value") -> DataFrame:
     reason = (F.when(F.col("value").isNull() | (F.col("__t") == ""), F.lit("empty line"))
               .when(~(F.col("__t").startswith("{") & F.col("__t").endswith("}")),
                     F.lit("not one JSON object"))
+              .when(~_one_json_value(F.col("value")), F.lit("not one standard JSON object"))
               .when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(),
                     F.lit("malformed JSON or a field of the wrong type"))
               .when(~_strings_are_strings(), F.lit("a string field holds another JSON type"))

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tidewords.functions.text import tokens
 from tidewords.operators.common import broadcast_if_small
 
+# Phrases that are tested in place, on every post.
+MOST_INLINE = 200
+
 
 def phrase_table(phrases: DataFrame) -> DataFrame:
     """``phrase_id, first_token, phrase_tokens`` of the phrases with tokens."""
@@ -44,9 +47,17 @@ def matching_posts(posts: DataFrame, phrases: DataFrame, id_col: str = "id",
                    text_col: str = "text") -> DataFrame:
     """The rows of ``posts`` that match at least one phrase, repeats kept.
 
-    Matching is a function of the post, and copies of a post share its id,
-    so the matching ids are found once and the rows are semi-joined on id.
+    Up to ``MOST_INLINE`` phrases are tested in place, so no post is shuffled. For more,
+    the matching ids are found by a join and the rows semi-joined on them: matching is a
+    function of the post, and copies of a post share its id.
     """
+    known = phrase_table(phrases).select("phrase_tokens").limit(MOST_INLINE + 1).collect()
+    if len(known) <= MOST_INLINE:
+        if not known:
+            return posts.limit(0)
+        wanted = F.array(*[F.array(*map(F.lit, r.phrase_tokens)) for r in known])
+        return posts.where(F.exists(wanted, lambda phrase: F.size(F.array_except(
+            phrase, tokens(F.col(text_col)))) == 0))
     ids = phrase_matches(posts.select(id_col, text_col), phrases, id_col, text_col) \
         .select(id_col).distinct()
     return posts.join(ids, id_col, "left_semi")

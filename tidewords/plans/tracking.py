@@ -36,7 +36,7 @@ def tracked_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words by sketch estimate over the posts matching a phrase."""
     posts = spread(read_posts(spark, data_dir).select("id", "text"))
-    tracked = matching_posts(posts, read_tracked_phrases(spark, data_dir))
+    tracked = matching_posts(posts, read_tracked_phrases(spark, data_dir)).select("id", "text")
     ws = new_workspace(spark, "tracked_trending_terms")
     return trending.sketch_top_k(trending._counts(spark, data_dir, tracked),
                                  store_path=f"{ws}/sketch")

@@ -15,6 +15,8 @@ de-duplicated by post id with Spark's state store before anything else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from tidewords.operators.common import rank_top_per_group
 from tidewords.operators.countmin import CELLS_SCHEMA, SketchParams
 from tidewords.operators.entities import entities_of_unique_posts
 from tidewords.operators.ingest import accepted_posts, parse_lines, rejected_lines
+from tidewords.operators.sampling import sample_posts
 from tidewords.operators.topk import heavy_hitters
 from tidewords.operators.tracking import matching_posts
 from tidewords.operators.words import kept_words, term_counts
@@ -125,10 +128,13 @@ def latest_top(spark: SparkSession, state_root: str, key_col: str = "term") -> D
 
 
 def run_word_sketch(posts: DataFrame, stop_words: DataFrame, state_root: str,
-                    k: int | None = None) -> None:
-    """Keep the word sketch (and, with ``k``, the top words) over a post stream."""
+                    k: int | None = None,
+                    choose: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Keep the word sketch (and, with ``k``, the top words) over a post stream, of the
+    posts that ``choose`` takes from each batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = term_counts(kept_words(batch.select("id", "text"), stop_words)).persist()
+        chosen = choose(batch.select("id", "text"))
+        counts = term_counts(kept_words(chosen, stop_words)).persist()
         apply_sketch_batch(counts, batch_id, state_root, k=k)
         counts.unpersist()
     run_batches(posts.select("id", "text"), handle, state_root)
@@ -292,6 +298,23 @@ def stream_extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ENTITY).parquet(f"{root}/entities")
 
 
+def stream_tracked_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five words of posts that match a tracked phrase, kept current."""
+    root = new_workspace(spark, "stream_tracked_trending_terms")
+    phrases = read_tracked_phrases(spark, data_dir)
+    run_word_sketch(_posts(spark, data_dir), read_stop_words(spark, data_dir), root, k=TOP_K,
+                    choose=lambda batch: matching_posts(batch, phrases))
+    return latest_top(spark, root)
+
+
+def stream_sampled_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five words of the repeatable one-percent sample, kept current."""
+    root = new_workspace(spark, "stream_sampled_trending_terms")
+    run_word_sketch(_posts(spark, data_dir), read_stop_words(spark, data_dir), root, k=TOP_K,
+                    choose=sample_posts)
+    return latest_top(spark, root)
+
+
 def run_track_keywords(posts: DataFrame, phrases: DataFrame, state_root: str) -> None:
     """Append each batch's rows that match a tracked phrase."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -338,10 +361,12 @@ def stream_ingest_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def run_index(posts: DataFrame, store_root: str, state_root: str) -> None:
-    """Apply each batch's documents (repeat counts) and postings as a delta."""
+    """Apply each batch's documents (repeat counts) and postings as a delta.
+
+    The state folder names the feed, so several streams may fill one store."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = S.build_documents(batch)
-        docstore.write_delta(store_root, batch_id, docs, S.build_postings(docs))
+        docstore.write_delta(store_root, batch_id, docs, S.build_postings(docs), state_root)
     run_batches(posts.select("text"), handle, state_root)
 
 
