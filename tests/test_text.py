@@ -41,17 +41,3 @@ def test_search_tokens_split_on_punctuation_and_marks(spark):
 def test_lower_case_uses_the_final_sigma_at_word_end(spark):
     rows = explode_words(_posts(spark, ["ΟΔΟΣ ΣΟΦΙΑΣ, ΒΧΣ"])).collect()
     assert [r.term for r in sorted(rows, key=lambda r: r.pos)] == ["οδος", "σοφιας,", "βχς"]
-
-
-def test_projections(spark):
-    from tests.fixtures import posts_frame
-    from tidewords.operators.search import build_documents, document_keys
-    from tidewords.operators.words import project_posts, select_text
-
-    posts = posts_frame(spark, [(1, "Hi there"), (2, None)])
-    rows = sorted(project_posts(posts).collect(), key=lambda r: r.post_id)
-    assert [(r.text, r.post_id, r.screen_name) for r in rows] == [
-        ("Hi there", 1, "u1"), (None, 2, "u2")]
-    assert sorted(r.sentence or "" for r in select_text(posts).collect()) == ["", "Hi there"]
-    keys = document_keys(build_documents(posts)).collect()
-    assert [(k.index_name, k.doc_type) for k in keys] == [("my_index", "my_type")]

@@ -39,15 +39,3 @@ def kept_tokens(posts: DataFrame, stop_words: DataFrame, text_col: str = "text",
 def term_counts(words: DataFrame, term_col: str = "term") -> DataFrame:
     """Exact ``(term, count)`` of a word stream (map-side partial counts)."""
     return words.groupBy(term_col).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-
-
-def project_posts(posts: DataFrame) -> DataFrame:
-    """One row per post with what the trending and search jobs use:
-    ``text``, ``post_id`` and the author's ``screen_name``."""
-    return posts.select("text", F.col("id").alias("post_id"),
-                        F.col("user.screen_name").alias("screen_name"))
-
-
-def select_text(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """The text, unchanged, as ``sentence``: the input of document building."""
-    return df.select(F.col(text_col).alias("sentence"))
