@@ -220,18 +220,45 @@ def merge_table(cells: DataFrame, params: DataFrame) -> CountMinSketch:
     must share depth, width, seed and hash family, checked with one small
     aggregate over the parameter rows; an empty parameter table is an error.
     """
+    shape = shared_params(params)
+    merged = (cells.groupBy("hash_row", "bucket")
+              .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+              .where(F.col("cnt") > 0))
+    return from_cells(merged, shape)
+
+
+def shared_params(params: DataFrame) -> SketchParams:
+    """The shape and hashing that all sketches of a parameter table have in common."""
     shapes = params.select("depth", "width", "seed", "hash_family", "key_type").distinct()
     found = shapes.limit(2).collect()
     if not found:
         raise ValueError("nothing to merge: no sketches given")
     if len(found) > 1:
         raise ValueError(f"cannot merge sketches of different shape or hashing: {found}")
-    r = found[0]
-    merged = (cells.groupBy("hash_row", "bucket")
-              .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-              .where(F.col("cnt") > 0))
-    return from_cells(merged, SketchParams(depth=r.depth, width=r.width, seed=r.seed,
-                                           hash_family=r.hash_family, key_type=r.key_type))
+    return SketchParams(**found[0].asDict())
+
+
+def lookup_each(cells: DataFrame, params: DataFrame, requests: DataFrame, key_col: str,
+                part_col: str) -> DataFrame:
+    """Answer every row of ``requests`` from each of many sketches: adds ``part_col``,
+    naming the sketch, and ``estimate``. Rows with a null key are dropped.
+
+    ``params`` has one row per sketch and ``cells`` the cells of all. Each distinct key
+    is hashed once; its estimates travel to the requests as one small map.
+    """
+    shape = shared_params(params)
+    parts = [r[0] for r in params.select(part_col).distinct().orderBy(part_col).collect()]
+    present = requests.where(F.col(key_col).isNotNull())
+    placed = bucket_rows(present.select(key_col).distinct(), key_col, shape)
+    # A sketch that lacks one of a key's cells has not seen the key.
+    seen = placed.join(cells, ["hash_row", "bucket"]).groupBy(key_col, part_col).agg(
+        F.min("cnt").alias("least"), F.count(F.lit(1)).alias("n")).where(F.col("n") == shape.depth)
+    by_key = seen.groupBy(key_col).agg(F.map_from_entries(F.collect_list(
+        F.struct(part_col, "least"))).alias("__seen"))
+    return (present.join(by_key, key_col, "left")
+            .withColumn(part_col, F.explode(F.array(*map(F.lit, parts))))
+            .withColumn("estimate", F.coalesce(F.col("__seen")[F.col(part_col)], F.lit(0))
+                        .cast("bigint")).drop("__seen"))
 
 
 def params_frame(spark: SparkSession, sketch: CountMinSketch) -> DataFrame:

@@ -132,35 +132,47 @@ def cms_build_long_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return countmin.load(spark, f"{ws}/sketch").cells
 
 
-def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily word sketches (one per UTC date) merged into one.
-
-    The daily sketches are built in one pass into a cells table partitioned
-    by day, with one parameter row per day; the merge checks that all
-    parameter rows agree and adds the cells of every day in one aggregate,
-    however many days there are.
-    """
-    params = TRENDING_SKETCH
+def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``day, term, count``: how often each kept word occurs on each UTC day."""
     posts = spread(read_posts(spark, data_dir).select(
         "id", "text", utc_day(F.col("created_at")).alias("day")))
     words = drop_stop_words(explode_words(posts, extra_cols=["day"]),
                             read_stop_words(spark, data_dir))
-    counts = words.groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
-    keyed = countmin.bucket_rows(counts, "term", params)
-    daily_cells = keyed.groupBy("day", "hash_row", "bucket").agg(
-        F.sum("count").cast("bigint").alias("cnt"))
-    ws = new_workspace(spark, "cms_merge")
-    daily_cells.write.partitionBy("day").parquet(f"{ws}/daily/cells")
-    stored = spark.read.parquet(f"{ws}/daily/cells")
-    daily_params = stored.where(F.col("hash_row") == 0).groupBy("day").agg(
-        F.sum("cnt").cast("bigint").alias("total")).select(
+    return words.groupBy("day", "term").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+
+
+def store_daily_sketches(spark: SparkSession, data_dir: str, path: str,
+                         params: SketchParams = TRENDING_SKETCH) -> None:
+    """Write one word sketch per day with posts: ``cells`` partitioned by day, then a
+    ``params`` row for each day. All are built in one pass over the posts."""
+    cells = countmin.bucket_rows(daily_counts(spark, data_dir), "term", params).groupBy(
+        "day", "hash_row", "bucket").agg(F.sum("count").cast("bigint").alias("cnt"))
+    cells.write.partitionBy("day").parquet(f"{path}/cells")
+    totals = daily_cells(spark, path).where("hash_row = 0").groupBy("day").agg(
+        F.sum("cnt").alias("total"))
+    days = read_posts(spark, data_dir).select(utc_day(F.col("created_at")).alias("day")).distinct()
+    days.join(totals, "day", "left").select(
         "day", F.lit(params.depth).alias("depth"), F.lit(params.width).alias("width"),
         F.lit(params.seed).alias("seed"), F.lit(params.hash_family).alias("hash_family"),
-        F.lit(params.key_type).alias("key_type"), "total")
-    daily_params.write.parquet(f"{ws}/daily/params")
-    merged = countmin.merge_table(spark.read.parquet(f"{ws}/daily/cells"),
-                                  spark.read.parquet(f"{ws}/daily/params"))
-    return merged.cells
+        F.lit(params.key_type).alias("key_type"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total")).write.parquet(f"{path}/params")
+
+
+def daily_cells(spark: SparkSession, path: str) -> DataFrame:
+    """``hash_row, bucket, cnt, day`` of stored daily sketches."""
+    return spark.read.schema("hash_row int, bucket int, cnt long, day date").parquet(
+        f"{path}/cells")
+
+
+def cms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily word sketches (one per UTC date) merged into one.
+
+    The merge checks that the parameter rows of all days agree and adds the cells
+    of every day in one aggregate, however many days there are.
+    """
+    path = f"{new_workspace(spark, 'cms_merge')}/daily"
+    store_daily_sketches(spark, data_dir, path)
+    return countmin.merge_table(daily_cells(spark, path), spark.read.parquet(f"{path}/params")).cells
 
 
 def cms_summary(spark: SparkSession, data_dir: str) -> DataFrame:
