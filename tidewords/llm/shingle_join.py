@@ -11,9 +11,11 @@ many documents have are no use alone and are indexed in combinations of two.
 
 Comparing all sets under a key would take the square of a group's size. Instead each set
 is first compared with the one set that leads most of its keys, which joins nearly every
-group; only sets under one key that are still apart are then compared pair by pair. The
-number of keys that two sets share bounds their similarity, which spares most comparisons.
-No link that matters for the groups is lost. Comparisons use whole texts.
+group. Of sets under one key that are still apart, the join passes on only pairs whose
+*parity bits* agree well enough: each shingle of a set flips one of 512 bits, so two sets
+differ in at least as many shingles as their bits do. The number of keys that two sets share
+bounds their similarity too. No link that matters for the groups is lost. The last word has a
+comparison of the whole texts.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ FREQUENT_SHARE = 0.0005
 COMBINED_SHARE = 0.05
 # The frequent shingles sent to all tasks; further ones are ordered like rare ones.
 MOST_FREQUENT = 1_000_000
+PARITY_LONGS = 8
 _CACHED_WORDS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,9 +108,17 @@ def prefix_keys(own: np.ndarray, frequent: np.ndarray, shares: np.ndarray
     return own[:most], size - len(own[:most])
 
 
+def parity_bits(own: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITY_LONGS * 64`` classes of shingles: whether the set has an
+    odd number of them."""
+    odd = np.bincount((own % np.uint64(PARITY_LONGS * 64)).astype("int64"),
+                      minlength=PARITY_LONGS * 64) & 1
+    return np.packbits(odd.astype("uint8")).view("int64")
+
+
 def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, set_key`` (null for an empty set), ``keys`` and ``unkeyed``, the
-    number of shingles without a key, of every document."""
+    """``doc_id, n_shingles, set_key`` (null for an empty set), ``keys``, ``unkeyed``, the
+    number of shingles without a key, and parity ``bits`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles()
         for b in batches:
@@ -122,11 +133,13 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat),
-                     pa.array([n for _, n in found], pa.int64())],
-                    names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed"])
+                     pa.array([n for _, n in found], pa.int64()),
+                     pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, keys array<long>, unkeyed long")
+        run, "doc_id long, n_shingles long, set_key binary, keys array<long>, unkeyed long, "
+             "bits array<long>")
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -161,6 +174,13 @@ def may_be_similar(one: Column, other: Column, keys: Column | int) -> Column:
     return (100 + PERCENT) * F.least(shared, one["n_shingles"], other["n_shingles"]) >= PERCENT * both
 
 
+def parity_allows(one: Column, other: Column, both: Column) -> Column:
+    """Whether sets with these parity bits and ``both`` shingles in sum can be similar: then
+    they differ in at most a ``(100 - PERCENT) / (100 + PERCENT)`` part of that sum."""
+    differ = sum(F.bit_count(one[at].bitwiseXOR(other[at])) for at in range(PARITY_LONGS))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * both
+
+
 def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -202,11 +222,14 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
         "key", "doc_id", "sizes", F.coalesce("component", "doc_id").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
         "high")).where("low < high").select("key")
-    open_sets = kept(grouped.join(apart, "key"), "apart")
+    bits = indexed.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bits")
+    open_sets = kept(grouped.join(apart, "key"), "apart").join(bits, "doc_id")
     one, other = open_sets.alias("one"), open_sets.alias("other")
     pairs = one.join(other, (F.col("one.key") == F.col("other.key"))
                      & (F.col("one.component") < F.col("other.component"))
-                     & may_be_similar(F.col("one.sizes"), F.col("other.sizes"), 1 << 40)).groupBy(
+                     & may_be_similar(F.col("one.sizes"), F.col("other.sizes"), 1 << 40)
+                     & parity_allows(F.col("one.bits"), F.col("other.bits"), F.col(
+                         "one.sizes.n_shingles") + F.col("other.sizes.n_shingles"))).groupBy(
         F.greatest("one.doc_id", "other.doc_id").alias("a"),
         F.least("one.doc_id", "other.doc_id").alias("b")).agg(
         F.count("*").alias("n"), F.first("one.sizes").alias("one"),
