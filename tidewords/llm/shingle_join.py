@@ -12,10 +12,11 @@ many documents have are no use alone and are indexed in combinations of two.
 Comparing all sets under a key would take the square of a group's size. Instead each set
 is first compared with the one set that leads most of its keys, which joins nearly every
 group. Of sets under one key that are still apart, the join passes on only pairs whose
-*parity bits* agree well enough: each shingle of a set flips one of 512 bits, so two sets
+*parity bits* agree well enough: each shingle of a set flips one of 2048 bits, so two sets
 differ in at least as many shingles as their bits do. The number of keys that two sets share
-bounds their similarity too. No link that matters for the groups is lost. The last word has a
-comparison of the whole texts.
+bounds their similarity too; keys that exactly the same sets have are looked at once, with
+their number. No link that matters for the groups is lost. At the end, whole texts are
+compared.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ FREQUENT_SHARE = 0.0005
 COMBINED_SHARE = 0.05
 # The frequent shingles sent to all tasks; further ones are ordered like rare ones.
 MOST_FREQUENT = 1_000_000
-PARITY_LONGS = 8
+PARITY_LONGS = 32
 _CACHED_WORDS = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -181,6 +182,17 @@ def parity_allows(one: Column, other: Column, both: Column) -> Column:
     return (100 + PERCENT) * differ <= (100 - PERCENT) * both
 
 
+def distinct_keys(keys: DataFrame) -> DataFrame:
+    """``key, head, alike``: of keys that exactly the same documents have, one stands for all
+    ``alike``; ``head`` is their smallest document. Keys of a single document are left out."""
+    mark = F.xxhash64("doc_id")
+    holders = keys.groupBy("key").agg(
+        F.min("doc_id").alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"),
+        F.bit_xor(mark).alias("mixed"), F.sum(F.shiftright(mark, 32)).alias("total"))
+    return holders.where("head < last").groupBy("head", "last", "n", "mixed", "total").agg(
+        F.min("key").alias("key"), F.count("*").alias("alike")).select("key", "head", "alike")
+
+
 def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -205,12 +217,10 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
     leaders = members.where("doc_id = leader").select("doc_id").distinct()
     keys = indexed.join(leaders, "doc_id", "left_semi").select(
         "doc_id", F.struct("n_shingles", "unkeyed").alias("sizes"), F.explode("keys").alias("key"))
-    heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")
-                                    ).where("head < last").select("key", "head")
-    shared = kept(keys.join(heads, "key"), "shared")
+    shared = kept(keys.join(distinct_keys(keys), "key"), "shared")
 
     led = shared.where("doc_id != head").groupBy("doc_id", "head").agg(
-        F.count("*").alias("n"), F.first("sizes").alias("sizes"))
+        F.sum("alike").alias("n"), F.first("sizes").alias("sizes"))
     sizes = shared.groupBy(F.col("doc_id").alias("head")).agg(F.first("sizes").alias("head_sizes"))
     best = led.join(sizes, "head").where(may_be_similar(
         F.col("sizes"), F.col("head_sizes"), F.col("n"))).groupBy("doc_id").agg(
@@ -219,7 +229,7 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
     groups = connected_components(links, f"{workspace}/led")
 
     grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "sizes", F.coalesce("component", "doc_id").alias("component"))
+        "key", "alike", "doc_id", "sizes", F.coalesce("component", "doc_id").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
         "high")).where("low < high").select("key")
     bits = indexed.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bits")
@@ -232,7 +242,7 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
                          "one.sizes.n_shingles") + F.col("other.sizes.n_shingles"))).groupBy(
         F.greatest("one.doc_id", "other.doc_id").alias("a"),
         F.least("one.doc_id", "other.doc_id").alias("b")).agg(
-        F.count("*").alias("n"), F.first("one.sizes").alias("one"),
+        F.sum("one.alike").alias("n"), F.first("one.sizes").alias("one"),
         F.first("other.sizes").alias("other")).where(
         may_be_similar(F.col("one"), F.col("other"), F.col("n"))).select("a", "b")
     more = similar(kept(pairs, "pairs"), docs).distinct()
