@@ -12,6 +12,8 @@ built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,23 @@ from tidewords.session import table_path
 
 EMAIL = (r"(?<![\w.+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+"
          r"(?:\.[A-Za-z0-9-]{1,63}+)+")
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?![\w])"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w]|[/.-]\d)"
-CARD = r"(?<![\w])\d(?:[ -]?\d){12,18}(?![\w])"
+FOURS = r"(?<![\w])\d{4}(?:[ -]?\d{4}){3}(?![\w])"
+# A number of country 1 has ten digits. Others have groups up to where another value starts,
+# and a blank ends them after seven digits in a row or after groups joined by "-" or ".".
+_OTHER = rf"(?!{IPV4}|{DATE}|{FOURS})"
+PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+         r"|\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{2,4}"
+         rf"(?:[.-]?| (?<!\d{{7}} )){_OTHER}\d{{2,4}}"
+         rf"(?:(?:[.-]?| (?<!\d{{7}} |[.-]\d{{2,4}} )){_OTHER}\d{{2,4}}){{0,2}})(?![\w])")
 HEX_KEY = r"(?<![\w])[0-9a-f]{32,64}(?![\w])"
-ANY = "|".join([EMAIL, PHONE, IPV4, DATE, HEX_KEY, CARD])
+ANY = "|".join([EMAIL, PHONE, IPV4, DATE, HEX_KEY])
+# Numbers in a row, among which cards are looked for. One character class, as a repeated
+# group would need a deep stack for long tables of numbers.
+NUMBERS = r"(?<![\w])\d[\d -]{11,}\d(?![\w])"
+# Digits of a card, usual lengths first.
+CARD_DIGITS = (16, 15, 14, 19, 18, 17, 13)
 
 ROUNDS = 8
 # Dates are permuted within the 73,000 days from 1900-01-01.
@@ -104,12 +117,63 @@ def _refill(shape: Column, fresh: Column, kind: str) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(shape)), put), "")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = permute(F.substr(digits, F.lit(1), F.length(digits) - 1), 10, key, F.lit("card"))
     check = (F.lit(10) - check_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(check_sum(digits) % 10 == 0, _refill(
-        value, F.concat(body, check.cast("string")), "0-9")).otherwise(value)
+    return _refill(value, F.concat(body, check.cast("string")), "0-9")
+
+
+def _first_card(text: Column, apart: Column) -> Column:
+    """The card number that ``text`` starts with, or null.
+
+    It ends where a group of digits ends. Its groups, but for the last, have four digits
+    or more; shorter ones count only if no other number stands next to them, which
+    ``apart`` says for the left side. Else most tables of small numbers would hold cards.
+    """
+    def is_card(value: Column) -> Column:
+        after = F.substr(text, F.length(value) + 1, F.lit(2))
+        alone = apart & after.rlike("^(?:[ -]{2})?$") & ~value.rlike(rf"\b\d{{13,}}\b|{FOURS}")
+        return ((value != "") & (value.rlike(r"^(?:\d{4,}[ -])*\d+$") | alone)
+                & (check_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0))
+
+    runs = F.array(*[F.regexp_extract(text, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0)
+                     for n in CARD_DIGITS])
+    return F.get(F.filter(runs, is_card), F.lit(0))
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """A match of ``NUMBERS`` with its cards replaced, as a struct ``text, cards``."""
+    def scan(groups: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            start = state["start"] + F.length(F.element_at(groups, at))
+            apart = (at == 1) | F.element_at(groups, F.greatest(at - 1, F.lit(1))).rlike("[ -]{2}$")
+            card = F.when(at >= state["free"], _let(
+                F.array_join(F.slice(groups, at, F.lit(max(CARD_DIGITS) + 1)), ""),
+                lambda text: _first_card(text, apart)))
+            return _let(card, lambda card: F.when(card.isNull(), F.struct(
+                start.alias("start"), state["free"].alias("free"), state["done"].alias("done"),
+                state["text"].alias("text"), state["cards"].alias("cards"))).otherwise(F.struct(
+                    start.alias("start"),
+                    (at + F.size(F.split(card, "[ -]"))).alias("free"),
+                    (state["start"] + F.length(card)).alias("done"),
+                    F.concat(state["text"], F.substr(numbers, state["done"],
+                                                     state["start"] - state["done"]),
+                             _card(card, key)).alias("text"),
+                    (state["cards"] + 1).alias("cards"))))
+
+        begin = F.struct(F.lit(1).alias("start"), F.lit(1).alias("free"), F.lit(1).alias("done"),
+                         F.lit("").alias("text"), F.lit(0).alias("cards"))
+        return F.reduce(F.sequence(F.lit(1), F.size(groups)), begin, step, lambda end: F.struct(
+            F.concat(end["text"], F.substr(numbers, end["done"], F.length(numbers))).alias("text"),
+            end["cards"].alias("cards")))
+
+    return _let(F.split(numbers, r"(?<=[ -])(?=\d)"), scan)
 
 
 def _ipv4(value: Column, key: str) -> Column:
@@ -147,6 +211,16 @@ def _email(value: Column, key: str) -> Column:
                     F.substring_index(value, "@", -1))
 
 
+def _with_cards(plain: Column, key: str) -> Column:
+    """Text without other personal values, its cards replaced, as a struct ``text, cards``."""
+    runs = F.transform(F.regexp_extract_all(plain, F.lit(NUMBERS), F.lit(0)),
+                       lambda numbers: _cards(numbers, key))
+    return _let(runs, lambda runs: F.struct(
+        F.array_join(F.zip_with(F.split(plain, NUMBERS, -1), runs, lambda text, run: F.concat(
+            text, F.coalesce(run["text"], F.lit("")))), "").alias("text"),
+        F.reduce(runs, F.lit(0), lambda total, run: total + run["cards"]).alias("cards")))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``; the value itself if its check fails."""
     def phone() -> Column:
@@ -157,8 +231,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.startswith("+"), phone())
             .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _ipv4(value, key))
             .when(value.rlike(rf"^(?:{DATE})$"), _date(value, key))
-            .when(value.rlike(r"^[0-9a-f]{32,}$"), permute(value, 16, key, F.lit("key")))
-            .otherwise(_card(value, key)))
+            .otherwise(permute(value, 16, key, F.lit("key"))))
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
@@ -166,18 +239,22 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     changed. Only an IPv4 address may change its length. A null text stays null, with no
     replacements."""
     text = F.col(column)
-    gone = {"found": "__pseudonym_found", "fresh": "__pseudonym_fresh"}
-    found = docs.withColumn(gone["found"], F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    fresh = found.withColumn(gone["fresh"], F.transform(gone["found"],
-                                                        lambda value: pseudonym(value, key)))
-    between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, gone["fresh"], lambda plain, new: F.concat(
-        plain, F.coalesce(new, F.lit("")))), "")
+    gone = {name: f"__pseudonym_{name}" for name in ("found", "fresh", "plain")}
+    # Cards are looked for between the other values, so that no run of digits reaches into one.
+    between = F.transform(F.split(text, ANY, -1), lambda plain: F.when(
+        plain.rlike(NUMBERS), _with_cards(plain, key)).otherwise(
+            F.struct(plain.alias("text"), F.lit(0).alias("cards"))))
+    fresh = docs.withColumn(gone["found"], F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).withColumns({
+        gone["fresh"]: F.transform(gone["found"], lambda value: pseudonym(value, key)),
+        gone["plain"]: between})
+    joined = F.array_join(F.zip_with(gone["plain"], gone["fresh"], lambda plain, new: F.concat(
+        plain["text"], F.coalesce(new, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with(gone["found"], gone["fresh"], lambda a, b: a != b),
                               lambda x: x))
+    cards = F.reduce(gone["plain"], F.lit(0), lambda total, plain: total + plain["cards"])
     return fresh.withColumns({
-        column: F.when(F.size(gone["found"]) > 0, joined).otherwise(text),
-        "n_replaced": F.when(text.isNull(), 0).otherwise(changed)}).drop(*gone.values())
+        column: F.when(changed + cards > 0, joined).otherwise(text),
+        "n_replaced": F.when(text.isNull(), 0).otherwise(changed + cards)}).drop(*gone.values())
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
