@@ -43,3 +43,11 @@ def test_cards_in_odd_groups_and_long_tables_of_numbers(spark):
     assert re.sub(r"\D", "", pairs[0]) == "5" + card and pairs[1] == 1
     assert long[0].startswith(table) and long[0][len(table):].replace(" ", "") == card
     assert none == (None, 0)
+
+
+def test_keys_in_either_case_stay_linked(spark):
+    key = "9233a8ecf7c5b09fe5949719b6b82bc439e9329b"
+    (lower, _), (upper, count), (mixed, _) = replaced(
+        spark, [key, f'TOKEN = "{key.upper()}"', key.capitalize().replace("a8", "A8")])
+    assert lower != key and count == 1
+    assert upper == f'TOKEN = "{lower.upper()}"' and mixed == lower

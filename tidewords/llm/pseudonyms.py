@@ -31,7 +31,7 @@ PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
          r"|\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{2,4}"
          rf"(?:[.-]?| (?<!\d{{7}} )){_OTHER}\d{{2,4}}"
          rf"(?:(?:[.-]?| (?<!\d{{7}} |[.-]\d{{2,4}} )){_OTHER}\d{{2,4}}){{0,2}})(?![\w])")
-HEX_KEY = r"(?<![\w])[0-9a-f]{32,64}(?![\w])"
+HEX_KEY = r"(?<![\w])[0-9A-Fa-f]{32,64}(?![\w])"
 ANY = "|".join([EMAIL, PHONE, IPV4, DATE, HEX_KEY])
 # Numbers in a row, among which cards are looked for. One character class, as a repeated
 # group would need a deep stack for long tables of numbers.
@@ -221,6 +221,12 @@ def _with_cards(plain: Column, key: str) -> Column:
         F.reduce(runs, F.lit(0), lambda total, run: total + run["cards"]).alias("cards")))
 
 
+def _hex_key(value: Column, key: str) -> Column:
+    """Equal keys stay equal in either case; a key with capitals only keeps them."""
+    fresh = permute(F.lower(value), 16, key, F.lit("key"))
+    return F.when(value.rlike("[A-F]") & ~value.rlike("[a-f]"), F.upper(fresh)).otherwise(fresh)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``ANY``; the value itself if its check fails."""
     def phone() -> Column:
@@ -231,7 +237,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.startswith("+"), phone())
             .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _ipv4(value, key))
             .when(value.rlike(rf"^(?:{DATE})$"), _date(value, key))
-            .otherwise(permute(value, 16, key, F.lit("key"))))
+            .otherwise(_hex_key(value, key)))
 
 
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
