@@ -1,6 +1,7 @@
 """Url rules, quality rules and toxicity on small tables with known answers."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewords.llm import quality, toxicity, url_rules
 
@@ -54,3 +55,13 @@ def test_misspelt_insults_are_found(spark, documents):
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert min(scores[1], scores[2]) > 0.5 > max(scores[3], scores[4], scores[5])
     assert toxicity.score(documents, toxicity.train([], np.array([], "int64"))).count() == 12
+
+
+def test_one_very_long_text_does_not_empty_the_training_sample(spark):
+    ids = spark.range(200).where(~toxicity.held_out(F.col("id"))).orderBy(F.xxhash64("id"))
+    first = ids.first().id
+    labels = ids.select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    docs = labels.select("doc_id", F.when(F.col("doc_id") == first, F.repeat(
+        F.lit("long "), 3_500_000)).when(F.col("toxic") == 1, "you wretchedfool").otherwise(
+            "you are kind").alias("text"))
+    assert toxicity.fit(docs, labels).bucket_margins().any()

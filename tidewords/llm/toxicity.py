@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 
 from tidewords.session import table_path
 
-# Bounds of the training sample: documents of each class, and bytes of all their text.
+# Bounds of the training sample in each class: documents, and bytes of all their text.
 SAMPLE_PER_CLASS = 2_000
-SAMPLE_BYTES = 16_000_000
+SAMPLE_BYTES = 8_000_000
+# Longer texts come last, the shortest of them first, so that none takes the place of many.
+LONG_TEXT_BYTES = 200_000
 PASSAGE_WORDS = 12
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -188,13 +190,24 @@ def sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "text is not null")
 
 
+def within_bytes(rows: DataFrame) -> DataFrame:
+    """The rows of ``sample`` whose texts fit ``SAMPLE_BYTES`` in their class.
+
+    Only texts that do not fit are left out, whatever their place in the random order.
+    """
+    size = F.octet_length("text")
+    order = Window.partitionBy("toxic").orderBy(
+        F.greatest(size, F.lit(LONG_TEXT_BYTES)), F.xxhash64("doc_id"), "doc_id")
+    return rows.where(size <= SAMPLE_BYTES).withColumn("bytes", F.sum(size).over(
+        order.rowsBetween(Window.unboundedPreceding, 0))).where(
+            F.col("bytes") <= SAMPLE_BYTES).drop("bytes")
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on the bounded sample, on the driver."""
-    by_chance = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(
-        Window.unboundedPreceding, 0)
-    rows = sample(docs, labels).withColumn("size", F.sum(F.octet_length("text")).over(
-        by_chance)).where(F.col("size") <= SAMPLE_BYTES)
-    found = rows.select("text", "toxic").collect()
+    found = within_bytes(sample(docs, labels)).select(
+        F.xxhash64("doc_id").alias("chance"), "doc_id", "text", "toxic").collect()
+    found.sort(key=lambda r: (r.chance, r.doc_id))
     return train([r.text.encode() for r in found], np.array([r.toxic for r in found], "int64"))
 
 
