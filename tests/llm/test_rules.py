@@ -65,3 +65,9 @@ def test_one_very_long_text_does_not_empty_the_training_sample(spark):
         F.lit("long "), 3_500_000)).when(F.col("toxic") == 1, "you wretchedfool").otherwise(
             "you are kind").alias("text"))
     assert toxicity.fit(docs, labels).bucket_margins().any()
+
+
+def test_toxic_words_count_with_few_labels():
+    texts = [(prose(i, 40) + " wretchedfool" * (i < 12)).encode() for i in range(200)]
+    model = toxicity.train(texts, (np.arange(200) < 40).astype("int64"))
+    assert model.bucket_margins()[toxicity.subwords(b"wretchedfool")[0]] > 0

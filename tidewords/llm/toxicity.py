@@ -37,8 +37,10 @@ NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 ROUNDS = 8
-# Subwords in fewer documents of the sample say nothing and stay at zero.
-LEAST_DOCUMENTS = 15
+# Subwords in fewer documents than this share of the toxic ones, or than the least number,
+# say nothing and stay at zero.
+LEAST_SHARE = 0.0075
+LEAST_DOCUMENTS = 3
 _CACHED_WORDS = 500_000
 _EDGES = b".,;:!?\"'()[]{}#*$%&|<>-_"
 
@@ -110,7 +112,8 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 7) -> Model:
     heads = np.cumsum(lengths) - lengths
     buckets = np.concatenate(bags)
     del bags
-    usual = _documents_with(passages, buckets, heads, lengths) >= LEAST_DOCUMENTS
+    usual = _documents_with(passages, buckets, heads, lengths) >= max(
+        LEAST_DOCUMENTS, LEAST_SHARE * int(toxic.sum()))
     model.embeddings *= usual[:, None]
     memory = [np.zeros_like(a) for a in (model.embeddings, model.weights, model.biases)]
 
