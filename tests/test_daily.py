@@ -66,3 +66,22 @@ def test_saved_searches_report_each_document_once(spark, scratch):
     assert run("c", first) == []
     counts = {r.text: r["count"] for r in docstore.read_documents(spark, root).collect()}
     assert counts == {"tea": 4, "milk": 1, "Tea!": 1}
+
+
+def test_late_posts_join_the_index(spark, scratch):
+    d = write_tables(spark, scratch, [], clauses=[
+        (1, "my_index", "my_type", 0, "must", "term", "tea", None)])
+    clauses = search.read_search_clauses(spark, d)
+    root = f"{scratch}/store"
+
+    def run(name, rows):
+        found = search.add_days(spark, root, posts_frame(spark, rows), clauses, f"{scratch}/{name}")
+        return sorted((r.text, r.day.day, r["count"]) for r in found.collect())
+
+    day = [_post(1, "tea", 2), _post(2, "milk", 2)]
+    late = [_post(3, "late tea", 2), _post(4, "tea", 2)]
+    assert run("a", day) == [("tea", 2, 1)]
+    assert run("b", [*late, _post(5, "tea", 3)]) == [("late tea", 2, 1)]
+    assert run("c", day + late) == []
+    counts = {r.text: r["count"] for r in docstore.read_documents(spark, root).collect()}
+    assert counts == {"tea": 3, "milk": 1, "late tea": 1}
