@@ -42,7 +42,7 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents cut or repeated so that the sources meet their weights."""
-    return mixing.mix(docs, new_workspace(spark, "mixing"))
+    return mixing.mix(docs, new_workspace(spark, "mixing")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

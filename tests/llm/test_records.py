@@ -1,6 +1,7 @@
 """Archives, pseudonyms, mixing and neighbours: exact round trips and brute force."""
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,10 +72,28 @@ def test_mix_meets_targets(spark, documents, no_documents, scratch):
     mixed = mixing.mix(documents.distinct(), scratch + "/b")
     want = parts.agg(F.sum(F.col("words") * F.col("times"))).first()[0]
     assert sum(len(r.text.encode().split()) for r in mixed.collect()) == want
-    assert mixed.columns == documents.columns
+    assert mixed.columns == [*documents.columns, "shard"]
     assert mixing.mix(no_documents, scratch + "/c").count() == 0
 
 
+def test_shards_have_their_drawn_source_counts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 16)
+    monkeypatch.setattr(mixing, "_RUN_SLOTS", 10)
+    size = mixing.BLOCK_WORDS
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"{i}.{n}" for n in range(2 * size)), "abc"[i % 3], 0) for i in range(60)],
+        "doc_id long, text string, source string, n_chars long")
+    _, targets = mixing.size_documents(docs, f"{scratch}/a")
+    drawn = mixing.draw_slots(targets).groupBy("number", "shard").count().collect()
+    found, rows = Counter(), mixing.mix(docs, f"{scratch}/b").collect()
+    for r in rows:
+        found["abc".index(r.source), r.shard] += len(r.text.split()) / size
+    assert len({r.shard for r in drawn}) > 5
+    assert found == {(r.number, r.shard): r["count"] for r in drawn}
+    # No more documents are split than there are ends of shards.
+    assert len(rows) <= 60 * 2 + len(drawn)
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=8).round(1).tolist() for i in range(300)}

@@ -1,9 +1,9 @@
 """Mixes sources to target weights by drawing fixed-length blocks of words.
 
 The documents of a source, one after another, form a stream that is cut into blocks.
-Each source gets as many slots as its target asks for, and every slot draws the output
-shard it goes to; a source's counts over the shards are thus one multinomial draw, whose
-sum is exact. Slots are mapped to blocks by a pseudorandom permutation of the source's
+Each source gets as many slots as its target asks for, and every slot draws an output
+shard; a source's counts over the shards are thus one multinomial draw, whose sum is
+exact. Each shard then takes its count of blocks from the stream. Slots are mapped to blocks by a pseudorandom permutation of the source's
 block numbers, and a fresh one when all blocks are used up, so no block comes a third
 time before all have come twice. Slots and blocks then meet in a join on the block number.
 
@@ -72,7 +72,8 @@ def shuffled(index: Column, size: Column, *key: Column) -> Column:
 
 
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """``number, shard, slot, block`` of every block in the mix."""
+    """``number, shard, turn, block`` of every block in the mix: the shard that its slot
+    draws, and how often the source was used up before."""
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     planned = (targets.where("source_size > 0").withColumn("blocks", blocks)
                .withColumn("slots", F.round(F.col("target") / F.col("source_size")
@@ -86,11 +87,33 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     first = F.col("run") * _RUN_SLOTS
     slots = runs.withColumn("slot", F.explode(F.sequence(
         first, F.least(first + _RUN_SLOTS, "slots") - 1)))
-    place = F.col("slot") % F.col("blocks")
+    place, turn = F.col("slot") % F.col("blocks"), F.floor(F.col("slot") / F.col("blocks"))
     return slots.select(
         "number", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), "shards").alias("shard"),
-        "slot", shuffled(place, F.col("blocks"), F.lit(seed), F.col("number"),
-                         F.floor(F.col("slot") / F.col("blocks"))).alias("block"))
+        turn.alias("turn"), shuffled(place, F.col("blocks"), F.lit(seed), F.col("number"),
+                                     turn).alias("block"))
+
+
+def fill_shards(slots: DataFrame) -> DataFrame:
+    """``slots`` with the shard that each block goes to.
+
+    A shard gets as many blocks of a source as drew it, one after another in the stream,
+    so that only documents at its ends are split between shards.
+    """
+    source = Window.partitionBy("number")
+    runs = slots.drop("shard").withColumn("run", F.floor(F.col("block") / _RUN_SLOTS))
+    key = ["number", "turn", "run"]
+    # Running counts within runs, and over runs: no source is counted in one task.
+    starts = runs.groupBy(key).agg(F.count("*").alias("own")).withColumn(
+        "run_start", F.sum("own").over(source.orderBy("turn", "run")) - F.col("own"))
+    placed = runs.withColumn("within", F.row_number().over(
+        Window.partitionBy(key).orderBy("block")) - 1).join(starts.drop("own"), key).withColumn(
+            "place", F.col("run_start") + F.col("within"))
+    drawn = slots.groupBy("number", "shard").agg(F.count("*").alias("own")).withColumn(
+        "end", F.sum("own").over(source.orderBy("shard")))
+    places = drawn.select("number", "shard", F.explode(F.sequence(
+        F.col("end") - F.col("own"), F.col("end") - 1)).alias("place"))
+    return placed.join(places, ["number", "place"]).select("number", "shard", "turn", "block")
 
 
 def document_blocks(sized: DataFrame, chunks: int) -> DataFrame:
@@ -126,33 +149,40 @@ def size_documents(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFram
     return sizes.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named"), targets
 
 
+def block_parts(sized: DataFrame) -> DataFrame:
+    """``document_blocks`` in as many chunks as the number of documents asks for."""
+    return document_blocks(sized, sized.count() // _CHUNK_DOCUMENTS + 1)
+
+
 def taken_blocks(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
     """The sized documents, and every block part with ``times``, how often it is taken."""
     sized, targets = size_documents(docs, workspace)
     times = draw_slots(targets).groupBy("number", "block").agg(F.count("*").alias("times"))
-    parts = document_blocks(sized, sized.count() // _CHUNK_DOCUMENTS + 1)
-    return sized, parts.join(times, ["number", "block"])
+    return sized, block_parts(sized).join(times, ["number", "block"])
 
 
 def mix(docs: DataFrame, workspace: str) -> DataFrame:
-    """The mixed documents, with the columns of ``docs``.
+    """The mixed documents: the columns of ``docs``, and the output ``shard`` of each row.
 
     A document comes once with all words that are taken, and once more with those
-    taken twice; one of which nothing is taken is left out.
+    taken twice; one of which nothing is taken is left out. Where a shard ends within a
+    document, the next one has the rest in a row of its own.
     """
-    _, parts = taken_blocks(docs, workspace)
-    spans = parts.groupBy("doc_id").agg(F.sort_array(F.collect_list(
-        F.struct("first", "words", "times"))).alias("__spans"))
+    sized, targets = size_documents(docs, workspace)
+    draw_slots(targets).write.parquet(f"{workspace}/slots")
+    slots = fill_shards(docs.sparkSession.read.parquet(f"{workspace}/slots"))
+    rows = block_parts(sized).join(slots, ["number", "block"]).groupBy(
+        "doc_id", "turn", "shard").agg(F.sort_array(F.collect_list(
+            F.struct("first", "words"))).alias("spans"))
+    copies = rows.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "spans")).alias("__copies"))
     words = F.regexp_extract_all("text", F.lit(rf"{_WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    copies = docs.join(spans, "doc_id").withColumn("__words", words).withColumn(
-        "__copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform(
-            "__spans", lambda s: s["times"])).cast("int"))))
-    text = F.array_join(F.transform(
-        F.filter("__spans", lambda s: s["times"] >= F.col("__copy")),
-        lambda s: F.array_join(F.slice("__words", (s["first"] + 1).cast("int"),
-                                       s["words"].cast("int")), "")), "")
-    return copies.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    mixed = docs.join(copies, "doc_id").withColumn("__words", words).withColumn(
+        "__copy", F.explode("__copies"))
+    text = F.array_join(F.transform("__copy.spans", lambda s: F.array_join(F.slice(
+        "__words", (s["first"] + 1).cast("int"), s["words"].cast("int")), "")), "")
+    return mixed.withColumn("text", text).withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
+            *docs.columns, F.col("__copy.shard").alias("shard"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
