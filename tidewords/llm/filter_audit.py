@@ -13,6 +13,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewords.operators.common import broadcast_if_small
 from tidewords.session import new_workspace, table_path
 
 MIN_WORDS = 50
@@ -63,7 +64,7 @@ def count_cells(docs: DataFrame, labels: DataFrame, workspace: str) -> DataFrame
         F.max(F.when(F.col("quality") == 1, 1)).alias("good"),
         F.max(F.when(F.col("toxic") == 1, 1)).alias("toxic"))
     mask = F.col("mask") + F.when(F.col("doc_id") > F.col("first"), _bit("E")).otherwise(0)
-    return (masks.join(copied, "digest", "left").select("doc_id", "part", mask.alias("mask"))
+    return (masks.join(broadcast_if_small(copied), "digest", "left").select("doc_id", "part", mask.alias("mask"))
             .join(judged, "doc_id", "left").groupBy("part", "mask").agg(
                 F.count("*").alias("n"), F.count("good").alias("good"), F.count("toxic").alias("toxic")))
 

@@ -31,6 +31,7 @@ SYMBOLS = 8
 # Keys of reduced words are looked up in a table of two to the power of so many bits.
 KEY_BITS = 27
 _HELD_WORDS = 500_000
+_TASK_WORDS = 50_000
 # An odd number and its inverse modulo 2 ** 64.
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -127,21 +128,24 @@ def known_keys(words: DataFrame) -> np.ndarray:
         f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - KEY_BITS}) & 63 as int))")).alias("bits")).toPandas()
     known = np.zeros(1 << KEY_BITS - 6, "int64")
     known[cells["cell"].to_numpy("int64")] = cells["bits"].to_numpy("int64")
-    return np.unpackbits(known.view("uint8"), bitorder="little")
+    return known.view("uint64")
 
 
 def neighbour_keys(words: DataFrame, known: np.ndarray) -> DataFrame:
     """``word, n, key`` for every reduced word within one edit that may exist."""
-    sent = words.sparkSession.sparkContext.broadcast(np.packbits(known))
+    sent = words.sparkSession.sparkContext.broadcast(known)
+    # A word has some 150 neighbours, so few words make a task.
+    words = words.repartition(words.count() // _TASK_WORDS + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(sent.value)
         for b in batches:
             rows, keys = [np.zeros(0, "int64")], [np.zeros(0, "uint64")]
             for at, letters in _by_length(b["word"]):
                 own, near = reduced_keys(letters)
                 near = np.concatenate([own[:, None], near], axis=1)
-                row, column = np.nonzero(bits[near >> np.uint64(64 - KEY_BITS)])
+                place = near >> np.uint64(64 - KEY_BITS)
+                row, column = np.nonzero(
+                    sent.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
                 rows.append(at[row])
                 keys.append(near[row, column])
             found = np.unique(np.rec.fromarrays([np.concatenate(rows), np.concatenate(keys)]))
