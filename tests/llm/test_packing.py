@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tidewords.llm import packing
@@ -21,12 +22,26 @@ def test_pieces_equal_the_tokenizer(documents):
         assert [r.start for r in own] == list(range(0, len(ids), 2048))
 
 
+def tokenize(fast, texts):
+    ends, ids = fast.ids(pa.array(texts, pa.string()))
+    return [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+
+
 def test_odd_words_equal_the_tokenizer():
-    words = ["ΟΔΟΣ", "İstanbul", "<|endoftext|>", "é", "don't", "x²", "ª", "Œuvre", "a­b"]
+    words = ["ΟΔΟΣ", "İstanbul", "<|endoftext|>", "é", "don't", "DON'T", "x²", "ª", "Œuvre", "a­b", "a\xa0b",
+             "x\x00y", "<|", "¼½", "\u2028", None, "", " \n ", "'s's"]
+    fast, whole = packing.WordTokenizer(PATH), Tokenizer.from_file(PATH)
+    for word, ids in zip(words, tokenize(fast, words)):
+        assert ids == whole.encode(word or "", add_special_tokens=False).ids, word
+
+
+def test_forgotten_parts_are_learned_again(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_PARTS", 5)
     fast, whole = packing.WordTokenizer(PATH), Tokenizer.from_file(PATH)
-    for word in words:
-        ids = np.frombuffer(fast.ids(word), "<u4").tolist()
-        assert ids == whole.encode(word, add_special_tokens=False).ids, word
+    texts = ["one two three", "Two, three four's 55", None, "", "six seven eight nine ten eleven", "one two"]
+    for _ in range(2):
+        for text in texts:
+            assert tokenize(fast, [text])[0] == whole.encode(text or "", add_special_tokens=False).ids
 
 
 def test_bins_are_filled_without_overlap():

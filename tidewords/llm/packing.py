@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,60 +38,101 @@ PIECES = T.StructType([
     T.StructField("ids", T.BinaryType()),
 ])
 
-# The word pattern of the tokenizer file, and the words for which lower-casing
-# alone equals its normalizer: printable, composed, with one-to-one case pairs.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_PLAIN = regex.compile(r"(?!.*<\|)[\x21-\x7e¡-į]+")
-_CACHED_WORDS = 400_000
+# The word pattern of the tokenizer file, and the words for which lower-casing alone equals
+# its normalizer: printable, composed, with one-to-one case pairs.
+_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+)"
+_PLAIN = re.compile(r"[\x21-\x7e¡-į]+")
+_NOT_ASCII = re.compile(r"[^\x00-\x7f]+")
+_CACHED_PARTS = 800_000
+_BATCH_TEXTS = 2_000
+
+
+def _take(ends: np.ndarray, values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists numbered ``at``, one after another. Lists are kept as their ends, with a
+    leading zero, and all their values."""
+    lengths = ends[at + 1] - ends[at]
+    new = np.append(0, np.cumsum(lengths))
+    return new, values[np.arange(new[-1]) + np.repeat(ends[at] - new[:-1], lengths)]
+
+
+def _distinct(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The ends of lists of words, their words as numbers, and the word of each number."""
+    found = lists.flatten().dictionary_encode()
+    return lists.offsets.to_numpy() - lists.offsets[0].as_py(), found.indices.to_numpy(), found.dictionary
+
+
+def _compose(ends: np.ndarray, at: np.ndarray, inner_ends: np.ndarray, values: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of numbers of inner lists, with these in place of their numbers."""
+    new, taken = _take(inner_ends, values, at)
+    return new[ends], taken
 
 
 class WordTokenizer:
-    """Token ids of white-space separated words, kept for words seen before.
+    """Token ids of texts, with as little work for repeated words as possible.
 
-    The tokenizer drops white space and never joins tokens across it, so a
-    text's ids are those of its words in a row.
+    The tokenizer drops white space and never joins tokens across it. So each different
+    word of a batch is looked at once. It is cut into the parts that the tokenizer's
+    pattern gives, and ids of parts are kept for later batches.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        # Printable stand-ins of the 256 byte values in a byte-level vocabulary.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.letters = {b: chr(b) for b in plain}
-        self.letters |= {b: chr(256 + i) for i, b in
-                         enumerate(b for b in range(256) if b not in self.letters)}
-        self.words: dict[bytes, bytes] = {}
+        # The same vocabulary for parts that are normalized and set apart already.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        # The tokens that end a part.
+        vocabulary = self.merges.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        # Printable stand-ins of the other bytes in a byte-level vocabulary.
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, part.encode())))
-            ids = np.array([t.id for t in tokens], "<u4").tobytes()
-            if len(self.parts) >= _CACHED_WORDS:
-                self.parts.clear()
-            self.parts[part] = ids
-        return ids
-
-    def word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if _PLAIN.fullmatch(text):
-            ids = b"".join(map(self._part, _WORDS.findall(text.lower())))
-        else:
-            encoded = self.tokenizer.encode(text, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-        if len(self.words) >= _CACHED_WORDS:
-            self.words.clear()
-        self.words[word] = ids
-        return ids
-
-    def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        known = self.words.get
-        return b"".join([known(w) or self.word(w) for w in text.encode().split()])
+    def _stand_ins(self, letters: re.Match) -> str:
+        return letters[0].encode().decode("latin-1").translate(self.letters)
+
+    def learn(self, parts: list[str]) -> None:
+        """Add the ids of new parts. Words that are not plain are parts as a whole."""
+        plain = []
+        for part in parts:
+            if _PLAIN.fullmatch(part) and "<|" not in part:
+                plain.append(part)
+            else:
+                encoded = self.tokenizer.encode(part, add_special_tokens=False)
+                self.parts[part] = np.array(encoded.ids, "<u4").tobytes()
+        encoded, = self.merges.encode_batch_fast([_NOT_ASCII.sub(self._stand_ins, " ".join(plain))])
+        ids = np.array(encoded.ids, "<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        for part, start, end in zip(plain, [0, *ends], ends):
+            self.parts[part] = ids[start:end]
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's end. A null text has none."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        text_ends, words, distinct = _distinct(pc.ascii_split_whitespace(texts))
+        plain = pc.and_(pc.match_substring_regex(distinct, f"^{_PLAIN.pattern}$"),
+                        pc.invert(pc.match_substring(distinct, "<|")))
+        spelled = pc.if_else(plain, pc.utf8_lower(distinct), distinct)
+        cut = pc.and_not(plain, pc.utf8_is_alpha(distinct))
+        spaced = pc.replace_substring_regex(spelled.filter(cut), _PARTS, r"\1 ")
+        word_ends, parts, names = _distinct(pc.ascii_split_whitespace(
+            pc.replace_with_mask(spelled, cut, pc.utf8_rtrim(spaced, " "))))
+        names = names.to_pylist()
+        new = [part for part in names if part not in self.parts]
+        if len(self.parts) + len(new) > _CACHED_PARTS:
+            self.parts.clear()
+            new = names
+        self.learn(new)
+        known = list(map(self.parts.__getitem__, names))
+        part_ends = np.cumsum([0, *map(len, known)]) // 4
+        word_ends, ids = _compose(word_ends, parts, part_ends, np.frombuffer(b"".join(known), "<u4"))
+        return _compose(text_ends, words, word_ends, ids)
 
 
 @functools.cache
@@ -111,17 +153,15 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
-            out, held = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = tokenizer.ids(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * most)):
-                    part = ids[at:at + 4 * most]
-                    out.append((doc_id.as_py(), piece, at // 4, len(part) // 4, part))
-                    held += len(part)
-                if held > 8_000_000:
-                    yield _batch(out)
-                    out, held = [], 0
-            if out:
+            for first in range(0, len(batch), _BATCH_TEXTS):
+                doc_ids, texts = batch.slice(first, _BATCH_TEXTS).columns
+                ends, values = tokenizer.ids(texts)
+                ends, values, out = (4 * ends).tolist(), values.tobytes(), []
+                for doc_id, start, stop in zip(doc_ids.to_pylist(), ends, ends[1:]):
+                    ids = values[start:stop] + end
+                    for piece, at in enumerate(range(0, len(ids), 4 * most)):
+                        part = ids[at:at + 4 * most]
+                        out.append((doc_id, piece, at // 4, len(part) // 4, part))
                 yield _batch(out)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
