@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,33 +41,43 @@ COMBINED_SHARE = 0.05
 # The frequent shingles sent to all tasks; further ones are ordered like rare ones.
 MOST_FREQUENT = 1_000_000
 PARITY_LONGS = 32
-_CACHED_WORDS = 500_000
+_BATCH_TEXTS = 2_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Shingles:
-    """Sorted 64-bit hashes of the distinct shingles of texts."""
+def _mix(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every ``size`` neighbouring word hashes."""
+    mixed = np.full(len(hashes) - size + 1, size, "uint64")
+    for at in range(size):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * _STEP + hashes[at:len(mixed) + at]
+    return (mixed ^ (mixed >> np.uint64(32))) * _STEP
 
-    def __init__(self):
-        self.words: dict[bytes, int] = {}
 
-    def of(self, text: str | None) -> np.ndarray:
-        """A text with fewer words than a shingle is one shingle; one without any has none."""
-        words = (text or "").encode().lower().split()
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
-        known = self.words
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(known.__getitem__, words), "uint64", len(words))
-        size = min(SHINGLE_WORDS, len(words))
-        if not size:
-            return hashes
-        mixed = np.full(len(words) - size + 1, size, "uint64")
-        for at in range(size):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * _STEP + hashes[at:len(words) - size + 1 + at]
-        return np.unique((mixed ^ (mixed >> np.uint64(32))) * _STEP)
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of the distinct shingles of each text.
+
+    A text with fewer words than a shingle is one shingle; one without any has none. Every
+    different word is hashed once.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
+    lists = pc.ascii_split_whitespace(trimmed)
+    words = lists.flatten().dictionary_encode()
+    different = pc.ascii_lower(words.dictionary).cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different), "uint64", len(different))[
+        words.indices.to_numpy()]
+    ends = (lists.offsets.to_numpy() - lists.offsets[0].as_py()).tolist()
+    mixed = _mix(hashes, SHINGLE_WORDS) if len(hashes) >= SHINGLE_WORDS else None
+    sets = []
+    for start, end, size in zip(ends, ends[1:], pc.binary_length(trimmed).to_pylist()):
+        if end - start >= SHINGLE_WORDS:
+            sets.append(np.unique(mixed[start:end - SHINGLE_WORDS + 1]))
+        else:
+            sets.append(_mix(hashes[start:end], end - start) if size else hashes[:0])
+    return sets
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (b.slice(at, _BATCH_TEXTS) for b in batches for at in range(0, len(b), _BATCH_TEXTS))
 
 
 def frequent_shingles(docs: DataFrame, total: int) -> DataFrame:
@@ -76,9 +87,8 @@ def frequent_shingles(docs: DataFrame, total: int) -> DataFrame:
     count may be a little low. The order only has to be the same everywhere.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
-        for b in batches:
-            sets = [shingles.of(t.as_py()) for t in b.column(0)]
+        for b in _slices(batches):
+            sets = shingle_sets(b.column(0))
             found, counts = np.unique(np.concatenate([np.zeros(0, "uint64"), *sets]),
                                       return_counts=True)
             many = counts >= max(4, len(sets) * FREQUENT_SHARE)
@@ -121,22 +131,19 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
     """``doc_id, n_shingles, set_key`` (null for an empty set), ``keys``, ``unkeyed``, the
     number of shingles without a key, and parity ``bits`` of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
-        for b in batches:
-            for at in range(0, len(b), 2000):
-                part = b.slice(at, 2000)
-                sets = [shingles.of(t.as_py()) for t in part.column(1)]
-                digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
-                found = [prefix_keys(s, frequent, shares) for s in sets]
-                keys = [k for k, _ in found]
-                ends = np.cumsum([0, *map(len, keys)]).astype("int32")
-                flat = np.concatenate([np.zeros(0, "uint64"), *keys]).view("int64")
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat),
-                     pa.array([n for _, n in found], pa.int64()),
-                     pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed", "bits"])
+        for b in _slices(batches):
+            sets = shingle_sets(b.column(1))
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
+            found = [prefix_keys(s, frequent, shares) for s in sets]
+            keys = [k for k, _ in found]
+            ends = np.cumsum([0, *map(len, keys)]).astype("int32")
+            flat = np.concatenate([np.zeros(0, "uint64"), *keys]).view("int64")
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat),
+                 pa.array([n for _, n in found], pa.int64()),
+                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed", "bits"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_key binary, keys array<long>, unkeyed long, "
@@ -146,14 +153,12 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose documents are similar, by comparing whole sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles()
-        last, own = None, None
-        for b in batches:
-            linked = []
-            for one, other, key in zip(b["text_a"], b["text_b"], b["b"].to_pylist()):
-                if key != last:
-                    last, own = key, shingles.of(other.as_py())
-                found = shingles.of(one.as_py())
+        for b in _slices(batches):
+            # Pairs come in the order of ``b``, so many have the same second text.
+            others = b["text_b"].dictionary_encode()
+            own_sets, linked = shingle_sets(others.dictionary), []
+            for found, at in zip(shingle_sets(b["text_a"]), others.indices.to_pylist()):
+                own = own_sets[at]
                 shared = len(np.intersect1d(found, own, assume_unique=True))
                 linked.append(100 * shared >= PERCENT * (len(found) + len(own) - shared))
             yield pa.RecordBatch.from_arrays([b["a"], b["b"]], names=["a", "b"]).filter(
