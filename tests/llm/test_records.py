@@ -67,31 +67,54 @@ def test_mix_meets_targets(spark, documents, no_documents, scratch):
     # share the remaining 350,000 as 3 to 1 to 2.
     assert {s: round(t) for s, t in found.items()} == {
         "a": 175_000, "b": 58_333, "c": 116_667, None: 40_000}
-    _, parts = mixing.taken_blocks(documents.distinct(), scratch + "/a")
-    assert parts.where("times > 2").count() == 0
+    _, parts = mixing.fill_shards(documents.distinct(), scratch + "/a")
+    assert parts.where("turn > 1").count() == 0
     mixed = mixing.mix(documents.distinct(), scratch + "/b")
-    want = parts.agg(F.sum(F.col("words") * F.col("times"))).first()[0]
+    want = parts.agg(F.sum("words")).first()[0]
     assert sum(len(r.text.encode().split()) for r in mixed.collect()) == want
     assert mixed.columns == [*documents.columns, "shard"]
     assert mixing.mix(no_documents, scratch + "/c").count() == 0
 
 
-def test_shards_have_their_drawn_source_counts(spark, scratch, monkeypatch):
+def test_shards_take_the_blocks_of_their_slots(spark, scratch, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 100)
     monkeypatch.setattr(mixing, "SHARD_BLOCKS", 16)
     monkeypatch.setattr(mixing, "_RUN_SLOTS", 10)
-    size = mixing.BLOCK_WORDS
+    sizes = {i: 1 + i * 37 % 400 for i in range(90)}
     docs = spark.createDataFrame(
-        [(i, " ".join(f"{i}.{n}" for n in range(2 * size)), "abc"[i % 3], 0) for i in range(60)],
+        [(i, "\n ".join(f"{i}.{n}" for n in range(size)), "abc"[i % 3], 0) for i, size in sizes.items()],
         "doc_id long, text string, source string, n_chars long")
     _, targets = mixing.size_documents(docs, f"{scratch}/a")
-    drawn = mixing.draw_slots(targets).groupBy("number", "shard").count().collect()
-    found, rows = Counter(), mixing.mix(docs, f"{scratch}/b").collect()
-    for r in rows:
-        found["abc".index(r.source), r.shard] += len(r.text.split()) / size
-    assert len({r.shard for r in drawn}) > 5
-    assert found == {(r.number, r.shard): r["count"] for r in drawn}
-    # No more documents are split than there are ends of shards.
-    assert len(rows) <= 60 * 2 + len(drawn)
+    goal = {r.number: r for r in targets.collect()}
+    drawn, found, words = Counter(), Counter(), Counter()
+    for r in mixing.draw_slots(targets).collect():
+        source = goal[r.number]
+        blocks = -(-source.source_size // 100)
+        whole = source.source_size // blocks + (r.block < source.source_size % blocks)
+        drawn[r.number, r.shard] += min(whole, r.most or whole)
+    for r in mixing.mix(docs, f"{scratch}/b").collect():
+        own = [int(w.split(".")[1]) for w in r.text.split()]
+        assert own == sorted(set(own)) and {w.split(".")[0] for w in r.text.split()} == {str(r.doc_id)}
+        found["abc".index(r.source), r.shard] += len(own)
+        words.update(r.text.split())
+    assert found == drawn and len({shard for _, shard in found}) > 5
+    for number, source in goal.items():
+        taken = [n for w, n in words.items() if int(w.split(".")[0]) % 3 == number]
+        # Blocks of a source differ by a word.
+        assert abs(sum(taken) - source.target) < 0.002 * source.target and max(taken) <= 2
+        # No word comes twice before all have come once.
+        assert max(taken) == 1 or len(taken) == source.source_size
+
+
+def test_small_sources_meet_their_targets(spark, scratch):
+    docs = spark.createDataFrame([(i, "word " * 80, source, 0, 7) for i, source in enumerate("abc")],
+                                 "doc_id long, text string, source string, n_chars long, shard int")
+    taken = mixing.mix(docs, scratch + "/a", None)
+    assert taken.columns == docs.columns and {r.shard for r in taken.collect()} == {7}
+    found = Counter()
+    for r in taken.collect():
+        found[r.source] += len(r.text.split())
+    assert found == {"a": 160, "b": 67, "c": 133}
 
 
 def test_neighbours_equal_brute_force(spark):
@@ -110,4 +133,30 @@ def test_neighbours_equal_brute_force(spark):
         order = sorted((i for i in exact if i != query), key=lambda i: (-(exact[i] @ exact[query]), i))
         assert got[query] == order[:20]
     assert set(got) == set(range(0, 340, 20))
+    # The usual length is that of the vectors searched, whatever most queries have.
+    short = spark.createDataFrame([(i, [1.0] * 4) for i in (901, 902)], "id long, vector array<float>")
+    few = neighbours.search(table, short.unionByName(table.where("id = 20")), 2).collect()
+    assert [r.id for r in sorted(few, key=lambda r: r.rank)] == got[20][:2]
     assert neighbours.search(table.limit(0), asked, 20).count() == 0
+
+
+def test_neighbours_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 2000)
+    monkeypatch.setattr(neighbours, "LEAST_RERANKED", 100)
+    monkeypatch.setattr(neighbours, "PART_QUERIES", 100)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 24))
+    vectors = centres[rng.integers(0, 40, 8000)] + rng.normal(size=(8000, 24)) * 0.7
+    # Equal vectors have equal scores wherever they lie.
+    vectors[7000:7400] = vectors[:400]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    got = {}
+    for r in neighbours.search(table, table.where("id % 40 = 0"), 20).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.id))
+    found = 0
+    for query, rows in got.items():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        found += len({i for _, i in rows} & set(np.argsort(-scores)[:20].tolist()))
+        assert rows == sorted(rows) and len(rows) == 20
+    assert len(got) == 200 and found >= 0.9 * 20 * 200

@@ -1,13 +1,14 @@
 """Mixes sources to target weights by drawing fixed-length blocks of words.
 
-The documents of a source, one after another, form a stream that is cut into blocks.
-Each source gets as many slots as its target asks for, and every slot draws an output
-shard; a source's counts over the shards are thus one multinomial draw, whose sum is
-exact. Each shard then takes its count of blocks from the stream. Slots are mapped to blocks by a pseudorandom permutation of the source's
-block numbers, and a fresh one when all blocks are used up, so no block comes a third
-time before all have come twice. Slots and blocks then meet in a join on the block number.
-
-Nothing depends on the order of rows or tasks: the same input gives the same mix.
+The documents of a source, one after another, form a stream that is cut into blocks of one
+length. Each source gets as many slots as its target asks for, the last one cut to the
+target, and every slot draws an output shard; a source's counts over the shards are thus one
+multinomial draw. A pseudorandom permutation of the source's block numbers says which block
+a slot takes, and a fresh one when all blocks are used up, so no block comes a third time
+before all have come twice. Slots and blocks meet in a join on the block number.
+
+Nothing depends on the order of rows or tasks: the same input gives the same mix. A null text
+has no words, and nothing is taken of it.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ WEIGHTS = [3, 1, 2]
 # Words to take, as a share of all there are, and how often a source may be repeated.
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
-BLOCK_WORDS = 128
-SHARD_BLOCKS = 4096
+BLOCK_WORDS = 2048
+SHARD_BLOCKS = 512
 ROUNDS = 12
-_CHUNK_DOCUMENTS = 100_000
+# Documents that are lined up in one task, and slots that one task draws.
+_CHUNK_DOCUMENTS = 10_000
 _RUN_SLOTS = 10_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -71,19 +73,28 @@ def shuffled(index: Column, size: Column, *key: Column) -> Column:
     return F.reduce(F.array(*map(F.lit, range(ROUNDS))), index, turn)
 
 
+def _blocks() -> Column:
+    """The number of blocks of a source. Their lengths differ by one word at most."""
+    return F.ceil(F.col("source_size") / BLOCK_WORDS)
+
+
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """``number, shard, turn, block`` of every block in the mix: the shard that its slot
-    draws, and how often the source was used up before."""
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    planned = (targets.where("source_size > 0").withColumn("blocks", blocks)
-               .withColumn("slots", F.round(F.col("target") / F.col("source_size")
-                                            * F.col("blocks")).cast("long"))
+    """``number, shard, turn, block, most`` of every block in the mix: the shard that its slot
+    draws, how often the source was used up before, and how many words are taken at most."""
+    rest = F.col("wanted") % F.col("source_size")
+    length = F.col("source_size") / F.col("blocks")
+    planned = (targets.where("source_size > 0").withColumn("blocks", _blocks())
+               .withColumn("wanted", F.round("target").cast("long"))
+               .withColumn("slots", F.floor(F.col("wanted") / F.col("source_size")) * F.col("blocks")
+                           + F.ceil(rest / length))
+               .withColumn("last", F.when(rest > 0, F.round(rest - (F.ceil(rest / length) - 1) * length)))
                .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy())
                                             / SHARD_BLOCKS)).where("slots > 0"))
+    total = planned.agg(F.sum("slots")).first()[0] or 0
     # In two steps, so that no source is unrolled by a single task.
     runs = planned.withColumn("run", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _RUN_SLOTS)))).repartition(
-            "number", "run")
+            total // _RUN_SLOTS + 1, "number", "run")
     first = F.col("run") * _RUN_SLOTS
     slots = runs.withColumn("slot", F.explode(F.sequence(
         first, F.least(first + _RUN_SLOTS, "slots") - 1)))
@@ -91,34 +102,14 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     return slots.select(
         "number", F.pmod(F.xxhash64(F.lit(seed), "number", "slot"), "shards").alias("shard"),
         turn.alias("turn"), shuffled(place, F.col("blocks"), F.lit(seed), F.col("number"),
-                                     turn).alias("block"))
-
-
-def fill_shards(slots: DataFrame) -> DataFrame:
-    """``slots`` with the shard that each block goes to.
-
-    A shard gets as many blocks of a source as drew it, one after another in the stream,
-    so that only documents at its ends are split between shards.
-    """
-    source = Window.partitionBy("number")
-    runs = slots.drop("shard").withColumn("run", F.floor(F.col("block") / _RUN_SLOTS))
-    key = ["number", "turn", "run"]
-    # Running counts within runs, and over runs: no source is counted in one task.
-    starts = runs.groupBy(key).agg(F.count("*").alias("own")).withColumn(
-        "run_start", F.sum("own").over(source.orderBy("turn", "run")) - F.col("own"))
-    placed = runs.withColumn("within", F.row_number().over(
-        Window.partitionBy(key).orderBy("block")) - 1).join(starts.drop("own"), key).withColumn(
-            "place", F.col("run_start") + F.col("within"))
-    drawn = slots.groupBy("number", "shard").agg(F.count("*").alias("own")).withColumn(
-        "end", F.sum("own").over(source.orderBy("shard")))
-    places = drawn.select("number", "shard", F.explode(F.sequence(
-        F.col("end") - F.col("own"), F.col("end") - 1)).alias("place"))
-    return placed.join(places, ["number", "place"]).select("number", "shard", "turn", "block")
+                                     turn).alias("block"),
+        F.when(F.col("slot") == F.col("slots") - 1, F.col("last")).cast("long").alias("most"))
 
 
 def document_blocks(sized: DataFrame, chunks: int) -> DataFrame:
-    """``doc_id, number, block, first, words``: the words, from ``first`` on, that each
-    document has in a block. ``sized`` has ``doc_id, number, size``."""
+    """``doc_id, number, block, place, first, words``: the words, from ``first`` on, that each
+    document has in a block, where they begin at ``place``. ``sized`` has ``doc_id, number,
+    source_size, size``."""
     dealt = sized.where("size > 0").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     # Running sums within chunks, and over chunks: no source is summed in one task.
     starts = dealt.groupBy("number", "chunk").agg(F.sum("size").alias("own")).withColumn(
@@ -129,12 +120,21 @@ def document_blocks(sized: DataFrame, chunks: int) -> DataFrame:
         starts.drop("own"), ["number", "chunk"]).withColumn(
             "start", F.col("chunk_start") + F.col("within"))
     end = F.col("start") + F.col("size")
-    cut = placed.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))))
-    low = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    high = F.least(end, (F.col("block") + 1) * BLOCK_WORDS)
-    return cut.select("doc_id", "number", "block", (low - F.col("start")).alias("first"),
-                      (high - low).alias("words"))
+    # The first blocks of a source are one word longer than the others.
+    short, longer = F.floor(F.col("source_size") / _blocks()), F.col("source_size") % _blocks()
+
+    def block_of(word: Column) -> Column:
+        beyond = word - longer * (short + 1)
+        return F.when(beyond < 0, F.floor(word / (short + 1))).otherwise(longer + F.floor(beyond / short))
+
+    def start_of(block: Column) -> Column:
+        return block * short + F.least(block, longer)
+
+    cut = placed.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(end - 1))))
+    low = F.greatest("start", start_of(F.col("block")))
+    high = F.least(end, start_of(F.col("block") + 1))
+    return cut.select("doc_id", "number", "block", (low - start_of(F.col("block"))).alias("place"),
+                      (low - F.col("start")).alias("first"), (high - low).alias("words"))
 
 
 def size_documents(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
@@ -149,31 +149,28 @@ def size_documents(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFram
     return sizes.join(named, F.col("source").eqNullSafe(F.col("named"))).drop("named"), targets
 
 
-def block_parts(sized: DataFrame) -> DataFrame:
-    """``document_blocks`` in as many chunks as the number of documents asks for."""
-    return document_blocks(sized, sized.count() // _CHUNK_DOCUMENTS + 1)
-
-
-def taken_blocks(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
-    """The sized documents, and every block part with ``times``, how often it is taken."""
+def fill_shards(docs: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """The sized documents, and what the shards take of them: ``doc_id, shard, turn, first,
+    words``. Every slot of a shard takes its block."""
     sized, targets = size_documents(docs, workspace)
-    times = draw_slots(targets).groupBy("number", "block").agg(F.count("*").alias("times"))
-    return sized, block_parts(sized).join(times, ["number", "block"])
+    parts = document_blocks(sized, sized.count() // _CHUNK_DOCUMENTS + 1)
+    words = F.least("words", F.coalesce(F.col("most") - F.col("place"), "words"))
+    taken = parts.join(draw_slots(targets), ["number", "block"]).withColumn("words", words)
+    return sized, taken.where("words > 0").select("doc_id", "shard", "turn", "first", "words")
 
 
-def mix(docs: DataFrame, workspace: str) -> DataFrame:
-    """The mixed documents: the columns of ``docs``, and the output ``shard`` of each row.
+def mix(docs: DataFrame, workspace: str, shard: str | None = "shard") -> DataFrame:
+    """The mixed documents: the columns of ``docs``, and each row's output shard in the column
+    ``shard``, unless that is None. It must not be a column of ``docs``.
 
-    A document comes once with all words that are taken, and once more with those
-    taken twice; one of which nothing is taken is left out. Where a shard ends within a
-    document, the next one has the rest in a row of its own.
+    A row has the words that one shard takes of a document; a document that lies in several
+    blocks is thus divided, and comes again when its source is repeated.
     """
-    sized, targets = size_documents(docs, workspace)
-    draw_slots(targets).write.parquet(f"{workspace}/slots")
-    slots = fill_shards(docs.sparkSession.read.parquet(f"{workspace}/slots"))
-    rows = block_parts(sized).join(slots, ["number", "block"]).groupBy(
-        "doc_id", "turn", "shard").agg(F.sort_array(F.collect_list(
-            F.struct("first", "words"))).alias("spans"))
+    if shard in docs.columns:
+        raise ValueError(f"the documents have a column {shard} already")
+    _, taken = fill_shards(docs, workspace)
+    rows = taken.groupBy("doc_id", "turn", "shard").agg(F.sort_array(F.collect_list(
+        F.struct("first", "words"))).alias("spans"))
     copies = rows.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "spans")).alias("__copies"))
     words = F.regexp_extract_all("text", F.lit(rf"{_WORD}[\x20\x09-\x0D]*"), F.lit(0))
     mixed = docs.join(copies, "doc_id").withColumn("__words", words).withColumn(
@@ -182,14 +179,14 @@ def mix(docs: DataFrame, workspace: str) -> DataFrame:
         "__words", (s["first"] + 1).cast("int"), s["words"].cast("int")), "")), "")
     return mixed.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
-            *docs.columns, F.col("__copy.shard").alias("shard"))
+            *docs.columns, *([F.col("__copy.shard").alias(shard)] if shard else []))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, next to its source's target."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    sized, parts = taken_blocks(docs, new_workspace(spark, "mixing"))
-    taken = parts.groupBy("doc_id").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    sized, shares = fill_shards(docs, new_workspace(spark, "mixing"))
+    taken = shares.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     return sized.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

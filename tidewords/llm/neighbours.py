@@ -31,16 +31,20 @@ PART_QUERIES = 4_096
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Vectors (``id, vector``) that can be compared: not null, not zero, every component
-    a finite number, and of the most common length. Components become doubles. Of rows
-    with one id, that with the smallest vector counts."""
+    """Vectors (``id, vector``) that can be compared: not null, not zero, and every component
+    a finite number. Components become doubles. Of rows with one id, that with the smallest
+    vector counts."""
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    kept = vectors.select("id", F.col("vector").cast("array<double>").alias("vector")).where(
+    return vectors.select("id", F.col("vector").cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.coalesce(sound, F.lit(False))
         & F.exists("vector", lambda x: x != 0)).groupBy("id").agg(F.min("vector").alias("vector"))
-    lengths = kept.groupBy(F.size("vector").alias("length")).count()
+
+
+def usual_length(vectors: DataFrame) -> int:
+    """The most common length of the vectors, or 0 if there are none."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     usual = lengths.orderBy(F.desc("count"), "length").limit(1).collect()
-    return kept.where(F.size("vector") == (usual[0].length if usual else 0))
+    return usual[0].length if usual else 0
 
 
 class Index:
@@ -92,9 +96,12 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
     """The ``most`` nearest vectors found for each query: ``query_id, rank, id, score``.
 
     Both tables have ``id, vector``. A query never finds the vector with its own id;
-    equal scores are ranked by id. Unusable vectors find nothing and are never found.
+    equal scores are ranked by id. Unusable vectors, and those of another length than most
+    ``vectors`` have, find nothing and are never found.
     """
     vectors = usable(vectors)
+    length = usual_length(vectors)
+    vectors, queries = (v.where(F.size("vector") == length) for v in (vectors, usable(queries)))
     told = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate(
         "vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square")).first()
     pivots = np.array([r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").limit(
@@ -116,7 +123,8 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
             count = max(LEAST_RERANKED, int(len(ids) * RERANKED_SHARE))
             for query_id, query, near in zip(asked, wanted, index.near(wanted, count)):
                 near = near[ids[near] != query_id]
-                scores = block[near] @ query
+                # Row by row, so that equal vectors have equal scores wherever they lie.
+                scores = (block[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:most]
                 out.append((np.full(len(best), query_id), ids[near][best], scores[best]))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
@@ -129,7 +137,7 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
 
     met = vectors.select("*", F.lit(False).alias("is_query"), share(blocks).alias("block"),
                          spread(parts).alias("part")).unionByName(
-        usable(queries).select("*", F.lit(True).alias("is_query"), share(parts).alias("part"),
+        queries.select("*", F.lit(True).alias("is_query"), share(parts).alias("part"),
                                spread(blocks).alias("block")))
     found = met.groupBy("block", "part").applyInArrow(
         tile, "query_id long, id long, score double")

@@ -240,10 +240,13 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(_hex_key(value, key)))
 
 
-def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """``docs`` with personal values in ``column`` replaced and ``n_replaced``, how many
-    changed. Only an IPv4 address may change its length. A null text stays null, with no
+def pseudonymize(docs: DataFrame, key: str, column: str = "text",
+                 count: str | None = "n_replaced") -> DataFrame:
+    """``docs`` with personal values in ``column`` replaced, and how many changed in the column
+    ``count``, unless that is None. It must not be a column of ``docs``. Only an IPv4 address may change its length. A null text stays null, with no
     replacements."""
+    if count in docs.columns:
+        raise ValueError(f"the documents have a column {count} already")
     text = F.col(column)
     gone = {name: f"__pseudonym_{name}" for name in ("found", "fresh", "plain")}
     # Cards are looked for between the other values, so that no run of digits reaches into one.
@@ -258,9 +261,10 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     changed = F.size(F.filter(F.zip_with(gone["found"], gone["fresh"], lambda a, b: a != b),
                               lambda x: x))
     cards = F.reduce(gone["plain"], F.lit(0), lambda total, plain: total + plain["cards"])
-    return fresh.withColumns({
-        column: F.when(changed + cards > 0, joined).otherwise(text),
-        "n_replaced": F.when(text.isNull(), 0).otherwise(changed + cards)}).drop(*gone.values())
+    replaced = {column: F.when(changed + cards > 0, joined).otherwise(text)}
+    if count:
+        replaced[count] = F.when(text.isNull(), 0).otherwise(changed + cards)
+    return fresh.withColumns(replaced).drop(*gone.values())
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
