@@ -36,13 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with pseudonyms in place of personal values."""
     key = spark.conf.get("spark.tidewords.pseudonymKey", "no secret")
-    return pseudonyms.pseudonymize(docs, key).withColumn(
+    return pseudonyms.pseudonymize(docs, key, count=None).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents cut or repeated so that the sources meet their weights."""
-    return mixing.mix(docs, new_workspace(spark, "mixing")).select(docs.columns)
+    return mixing.mix(docs, new_workspace(spark, "mixing"), None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
