@@ -21,7 +21,7 @@ compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +76,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(at, _BATCH_TEXTS) for b in batches for at in range(0, len(b), _BATCH_TEXTS))
 
 
@@ -87,8 +87,9 @@ def frequent_shingles(docs: DataFrame, total: int) -> DataFrame:
     count may be a little low. The order only has to be the same everywhere.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _slices(batches):
-            sets = shingle_sets(b.column(0))
+        for b in batches:
+            # Over a whole batch, so that shingles in few documents in a thousand are seen.
+            sets = [s for part in _slices([b]) for s in shingle_sets(part.column(0))]
             found, counts = np.unique(np.concatenate([np.zeros(0, "uint64"), *sets]),
                                       return_counts=True)
             many = counts >= max(4, len(sets) * FREQUENT_SHARE)
