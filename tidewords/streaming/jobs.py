@@ -88,10 +88,11 @@ def top_schema(key_col: str) -> T.StructType:
                          T.StructField("estimate", T.LongType())])
 
 
-def apply_sketch_batch(counts: DataFrame, batch_id: int, state_root: str,
-                       params: SketchParams = TRENDING_SKETCH, k: int | None = None,
-                       key_col: str = "term") -> None:
-    """Add one batch's ``(key_col, count)`` to the sketch, as version ``batch_id``.
+def write_sketch_version(counts: DataFrame, batch_id: int, attempt: str, state_root: str,
+                         params: SketchParams = TRENDING_SKETCH, k: int | None = None,
+                         key_col: str = "term") -> None:
+    """Write the sketch that has one more batch of ``(key_col, count)``, as version ``batch_id``
+    once ``attempt`` is committed.
 
     The new cells are the previous committed version's plus this batch's;
     with ``k``, the top list is re-ranked from the previous top ``k`` and
@@ -102,9 +103,6 @@ def apply_sketch_batch(counts: DataFrame, batch_id: int, state_root: str,
     and ``k`` rows, whatever the vocabulary.
     """
     spark = counts.sparkSession
-    if state.is_committed(spark, state_root, batch_id):
-        return
-    attempt = state.new_attempt()
     prev = state.previous_version(spark, state_root, batch_id)
     delta = countmin.build(counts, key_col, params, weight_col="count").cells
     cells = state.summed([state.read_version(spark, state_root, "cells", CELLS_SCHEMA, prev),
@@ -116,6 +114,17 @@ def apply_sketch_batch(counts: DataFrame, batch_id: int, state_root: str,
         candidates = previous_top.select(key_col).unionByName(counts.select(key_col)).distinct()
         top = heavy_hitters(countmin.estimate(sketch, candidates, key_col), k, term_col=key_col)
         state.write_part(top, state_root, "top", batch_id, attempt)
+
+
+def apply_sketch_batch(counts: DataFrame, batch_id: int, state_root: str,
+                       params: SketchParams = TRENDING_SKETCH, k: int | None = None,
+                       key_col: str = "term") -> None:
+    """Add one batch's ``(key_col, count)`` to the sketch, unless it is in it already."""
+    spark = counts.sparkSession
+    if state.is_committed(spark, state_root, batch_id):
+        return
+    attempt = state.new_attempt()
+    write_sketch_version(counts, batch_id, attempt, state_root, params, k, key_col)
     state.commit(spark, state_root, batch_id, attempt)
 
 
