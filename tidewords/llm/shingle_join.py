@@ -30,6 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewords.operators.common import broadcast_if_small
 from tidewords.operators.components import connected_components
 from tidewords.session import new_workspace, table_path
 
@@ -152,7 +153,10 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose documents are similar, by comparing whole sets."""
+    """Those of ``pairs`` (``a, b``) whose documents are similar, by comparing whole sets.
+
+    ``pairs`` is a written table. Only texts of documents in it are moved.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
             # Pairs come in the order of ``b``, so many have the same second text.
@@ -166,7 +170,9 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 pa.array(linked, pa.bool_()))
 
     def texts(side: str) -> DataFrame:
-        return docs.select(F.col("doc_id").cast("long").alias(side), F.col("text").alias(f"text_{side}"))
+        paired = broadcast_if_small(pairs.select(side).distinct())
+        return docs.select(F.col("doc_id").cast("long").alias(side), F.col("text").alias(
+            f"text_{side}")).join(paired, side, "left_semi")
 
     return pairs.join(texts("a"), "a").join(texts("b"), "b").mapInArrow(run, "a long, b long")
 
@@ -231,7 +237,8 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
     best = led.join(sizes, "head").where(may_be_similar(
         F.col("sizes"), F.col("head_sizes"), F.col("n"))).groupBy("doc_id").agg(
         F.max_by("head", F.struct("n", -F.col("head"))).alias("b"))
-    links = kept(similar(best.withColumnRenamed("doc_id", "a"), docs).distinct(), "links-led")
+    led_pairs = kept(best.withColumnRenamed("doc_id", "a"), "pairs-led")
+    links = kept(similar(led_pairs, docs).distinct(), "links-led")
     groups = connected_components(links, f"{workspace}/led")
 
     grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
