@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 from tests.fixtures import posts_frame, post_row
 from tidewords.operators.sampling import sample_posts
-from tidewords.operators.tracking import matching_posts, phrase_matches
+from tidewords.operators.tracking import matching_posts, phrase_matches, standing_out
 
 
 def test_phrase_needs_all_its_tokens_in_any_order_and_case(spark):
@@ -27,3 +28,13 @@ def test_sample_is_the_stated_hash_rule(spark):
     want = sorted(i for i in list(range(1, 3000)) + [7]
                   if int(hashlib.md5(f"10:{i}".encode()).hexdigest()[:8], 16) % 10000 < 100)
     assert got == want
+
+
+def test_words_that_stand_out_beside_a_phrase(spark):
+    posts = posts_frame(spark, [(1, "Final match goal the"), (2, "match final GOAL goal"), (3, "the goal"),
+                                (4, "the rain"), (5, "the rain"), (6, "final match the")])
+    phrases = spark.createDataFrame([(10, "final match"), (20, "absent")], "phrase_id long, phrase string")
+    stop_words = spark.createDataFrame([("rain",)], "term string")
+    got = standing_out(posts, phrases, stop_words, 10).collect()
+    # 'goal' is in 2 of 3 matching posts and 3 of all 6; 'the' is rarer there than elsewhere.
+    assert [tuple(r) for r in got] == [(10, 1, "goal", 2, round(2 * math.log(2 * 6 / (3 * 3)), 6))]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tidewords.functions.text import split_on as split_text
 from tidewords.operators.sampling import sample_posts as sample_rows
-from tidewords.operators.tracking import matching_posts, phrase_matches
+from tidewords.operators.tracking import matching_posts, phrase_matches, standing_out
 from tidewords.plans import trending
 from tidewords.plans.io import spread
 from tidewords.session import new_workspace
-from tidewords.sources.tables import read_posts, read_tracked_phrases
+from tidewords.sources.tables import read_posts, read_stop_words, read_tracked_phrases
 
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 10
@@ -33,6 +33,15 @@ def tracked_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "phrase_id", "phrase", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))
 
 
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What else to track: the ten words that stand out most in each phrase's posts."""
+    posts = read_posts(spark, data_dir).select("id", "text").where("text is not null").dropDuplicates(["id"])
+    path = f"{new_workspace(spark, 'suggest_keywords')}/posts"
+    posts.write.parquet(path)
+    return standing_out(spark.read.parquet(path), read_tracked_phrases(spark, data_dir),
+                        read_stop_words(spark, data_dir), 10)
+
+
 def tracked_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five words by sketch estimate over the posts matching a phrase."""
     posts = spread(read_posts(spark, data_dir).select("id", "text"))
@@ -92,3 +101,17 @@ FROM s"""
 
 MATCHING_ROWS_SQL = ("WITH " + MATCHES_CTE
                      + "\nSELECT * FROM posts WHERE id IN (SELECT id FROM matches)")
+
+SUGGEST_KEYWORDS_SQL = "WITH " + MATCHES_CTE + """,
+m AS (SELECT phrase_id, count(*) AS m FROM matches GROUP BY ALL),
+d AS (SELECT token, count(*) AS d FROM (SELECT unnest(rt) AS token FROM rtoks) GROUP BY ALL),
+a AS (SELECT phrase_id, token, count(*) AS posts
+      FROM (SELECT phrase_id, unnest(rt) AS token FROM matches JOIN rtoks USING (id)) GROUP BY ALL),
+scored AS (
+  SELECT phrase_id, token, posts,
+         round(posts * ln(posts * (SELECT count(*) FROM rtoks) / (m.m * d.d)), 6) AS score
+  FROM a JOIN m USING (phrase_id) JOIN d USING (token) JOIN ptoks USING (phrase_id)
+  WHERE NOT list_contains(pt, token) AND token NOT IN (SELECT term FROM stop_words WHERE term IS NOT NULL))
+SELECT phrase_id, CAST(row_number() OVER best AS INTEGER) AS rank, token, posts, score
+FROM scored WHERE score > 0 WINDOW best AS (PARTITION BY phrase_id ORDER BY score DESC, token)
+QUALIFY rank <= 10"""
