@@ -442,19 +442,15 @@ def run_search(clauses: DataFrame, store_root: str, state_root: str,
                    .join(touched, "query_id", "left_semi"))
         documents = docstore.read_documents(spark, store_root)
         postings = docstore.read_postings(spark, store_root)
-        matches = S.clause_terms(current, postings.select(*S.SCOPE, "term").distinct())
-        matches = spark.read.parquet(state.write_part(matches, state_root, "matches",
-                                                      batch_id, attempt))
         found = spark.read.parquet(state.write_part(
-            S.search_hits(current, documents, postings, matches), state_root, "found",
-            batch_id, attempt))
+            S.search_hits(current, documents, postings, scored=top_k is not None), state_root,
+            "found", batch_id, attempt))
         hits = S.hits_with_documents(found, documents)
         state.write_part(touched, state_root, "answered", batch_id, attempt)
         state.write_part(hits.select("query_id", "doc_key", "text", "count"), state_root,
                          "hits", batch_id, attempt)
         if top_k is not None:
-            scored = S.scores(current, found, documents, postings, matches)
-            ranked = rank_top_per_group(scored, ["query_id"],
+            ranked = rank_top_per_group(found, ["query_id"],
                                         [F.col("score").desc(), F.col("doc_key").asc()], top_k)
             state.write_part(ranked.select("query_id", "rank", "doc_key", "score"), state_root,
                              "top", batch_id, attempt)
