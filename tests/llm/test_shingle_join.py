@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewords.llm import shingle_join
 
@@ -46,3 +48,17 @@ def test_empty_table_and_repeated_rows(documents, no_documents, scratch):
     assert shingle_join.near_duplicates(no_documents, scratch + "/a").count() == 0
     found = {tuple(r) for r in shingle_join.near_duplicates(documents, scratch + "/b").collect()}
     assert len(found) == documents.distinct().count()
+
+
+def test_wide_parity_bits_pass_similar_sets_of_any_size(spark):
+    rng, rows = np.random.default_rng(5), []
+    for size, added, shared in [(1900, 300, 1), (2040, 20, 1), (4000, 400, 1), (5000, 0, 1),
+                                (9000, 1000, 1), (9000, 9000, 0), (5000, 5000, 0)]:
+        one = rng.integers(0, 2**63, size, "uint64")
+        other = np.concatenate([one[:size * shared], rng.integers(0, 2**63, added, "uint64")])
+        rows.append((bool(shared), len(one) + len(other), shingle_join.wide_bits(one).tolist(),
+                     shingle_join.wide_bits(other).tolist()))
+    found = spark.createDataFrame(
+        rows, "similar boolean, both long, one array<long>, other array<long>").select(
+        "similar", shingle_join.wide_allows(F.col("one"), F.col("other"), F.col("both")).alias("ok"))
+    assert all(r.similar == r.ok for r in found.collect())

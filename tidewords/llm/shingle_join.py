@@ -12,8 +12,8 @@ many documents have are no use alone and are indexed in combinations of two.
 Comparing all sets under a key would take the square of a group's size. Instead each set
 is first compared with the one set that leads most of its keys, which joins nearly every
 group. Of sets under one key that are still apart, the join passes on only pairs whose
-*parity bits* agree well enough: each shingle of a set flips one of 2048 bits, so two sets
-differ in at least as many shingles as their bits do. The number of keys that two sets share
+*parity bits* agree well enough: each shingle of a set flips one of 2048 bits, or of more in a
+larger set, so two sets differ in at least as many shingles as their bits do. The number of keys that two sets share
 bounds their similarity too; keys that exactly the same sets have are looked at once, with
 their number. No link that matters for the groups is lost. At the end, whole texts are
 compared.
@@ -121,17 +121,26 @@ def prefix_keys(own: np.ndarray, frequent: np.ndarray, shares: np.ndarray
     return own[:most], size - len(own[:most])
 
 
-def parity_bits(own: np.ndarray) -> np.ndarray:
-    """One bit for each of ``PARITY_LONGS * 64`` classes of shingles: whether the set has an
-    odd number of them."""
-    odd = np.bincount((own % np.uint64(PARITY_LONGS * 64)).astype("int64"),
-                      minlength=PARITY_LONGS * 64) & 1
+def parity_bits(own: np.ndarray, longs: int = PARITY_LONGS) -> np.ndarray:
+    """One bit for each of ``longs * 64`` classes of shingles: whether the set has an odd
+    number of them."""
+    odd = np.bincount((own % np.uint64(longs * 64)).astype("int64"), minlength=longs * 64) & 1
     return np.packbits(odd.astype("uint8")).view("int64")
 
 
+def wide_bits(own: np.ndarray) -> np.ndarray:
+    """Parity bits for at least as many classes as a large set has shingles, in a power of two;
+    empty if ``PARITY_LONGS`` are enough."""
+    longs = PARITY_LONGS
+    while longs * 64 < len(own):
+        longs *= 2
+    return parity_bits(own, longs) if longs > PARITY_LONGS else np.zeros(0, "int64")
+
+
 def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -> DataFrame:
     """``doc_id, n_shingles, set_key`` (null for an empty set), ``keys``, ``unkeyed``, the
-    number of shingles without a key, and parity ``bits`` of every document."""
+    number of shingles without a key, and parity ``bits`` of every document, with more of them
+    (``wide``) for a large set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
             sets = shingle_sets(b.column(1))
@@ -144,12 +153,13 @@ def index_documents(docs: DataFrame, frequent: np.ndarray, shares: np.ndarray) -
                 [b.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat),
                  pa.array([n for _, n in found], pa.int64()),
-                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed", "bits"])
+                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([wide_bits(s) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_key", "keys", "unkeyed", "bits", "wide"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_key binary, keys array<long>, unkeyed long, "
-             "bits array<long>")
+             "bits array<long>, wide array<long>")
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -194,6 +204,20 @@ def parity_allows(one: Column, other: Column, both: Column) -> Column:
     return (100 + PERCENT) * differ <= (100 - PERCENT) * both
 
 
+def wide_allows(one: Column, other: Column, both: Column) -> Column:
+    """The same for the ``wide`` bits of two large sets, whose sizes are near enough that one
+    has at most twice the bits of the other. Its halves are then laid over each other."""
+    size = F.least(F.size(one), F.size(other))
+
+    def folded(bits: Column) -> Column:
+        return F.when(F.size(bits) == size, bits).otherwise(F.zip_with(
+            F.slice(bits, 1, size), F.slice(bits, size + 1, size), lambda a, b: a.bitwiseXOR(b)))
+
+    differ = F.aggregate(F.zip_with(folded(one), folded(other), lambda a, b: F.bit_count(
+        a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    return F.when(size > 0, (100 + PERCENT) * differ <= (100 - PERCENT) * both).otherwise(True)
+
+
 def distinct_keys(keys: DataFrame) -> DataFrame:
     """``key, head, alike``: of keys that exactly the same documents have, one stands for all
     ``alike``; ``head`` is their smallest document. Keys of a single document are left out."""
@@ -245,14 +269,16 @@ def near_duplicates(docs: DataFrame, workspace: str) -> DataFrame:
         "key", "alike", "doc_id", "sizes", F.coalesce("component", "doc_id").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
         "high")).where("low < high").select("key")
-    bits = indexed.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bits")
+    bits = indexed.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        "doc_id", "bits", "wide")
     open_sets = kept(grouped.join(apart, "key"), "apart").join(bits, "doc_id")
     one, other = open_sets.alias("one"), open_sets.alias("other")
+    both = F.col("one.sizes.n_shingles") + F.col("other.sizes.n_shingles")
     pairs = one.join(other, (F.col("one.key") == F.col("other.key"))
                      & (F.col("one.component") < F.col("other.component"))
                      & may_be_similar(F.col("one.sizes"), F.col("other.sizes"), 1 << 40)
-                     & parity_allows(F.col("one.bits"), F.col("other.bits"), F.col(
-                         "one.sizes.n_shingles") + F.col("other.sizes.n_shingles"))).groupBy(
+                     & parity_allows(F.col("one.bits"), F.col("other.bits"), both)
+                     & wide_allows(F.col("one.wide"), F.col("other.wide"), both)).groupBy(
         F.greatest("one.doc_id", "other.doc_id").alias("a"),
         F.least("one.doc_id", "other.doc_id").alias("b")).agg(
         F.sum("one.alike").alias("n"), F.first("one.sizes").alias("one"),
