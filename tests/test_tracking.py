@@ -38,3 +38,12 @@ def test_words_that_stand_out_beside_a_phrase(spark):
     got = standing_out(posts, phrases, stop_words, 10).collect()
     # 'goal' is in 2 of 3 matching posts and 3 of all 6; 'the' is rarer there than elsewhere.
     assert [tuple(r) for r in got] == [(10, 1, "goal", 2, round(2 * math.log(2 * 6 / (3 * 3)), 6))]
+
+
+def test_a_post_is_cut_into_tokens_once_for_all_phrases(spark):
+    posts = posts_frame(spark, [(1, "final match"), (2, "new album"), (3, None), (4, "")])
+    phrases = spark.createDataFrame([(10, "final match"), (20, "album")], "phrase_id long, phrase string")
+    found = matching_posts(posts, phrases)
+    assert sorted(r.id for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "exists(array(regexp_extract_all(" in plan

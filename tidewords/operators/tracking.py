@@ -84,8 +84,9 @@ def matching_posts(posts: DataFrame, phrases: DataFrame, id_col: str = "id",
         if not known:
             return posts.limit(0)
         wanted = F.array(*[F.array(*map(F.lit, r.phrase_tokens)) for r in known])
-        return posts.where(F.exists(wanted, lambda phrase: F.size(F.array_except(
-            phrase, tokens(F.col(text_col)))) == 0))
+        # As an element of an array, the post's tokens are made once, not once a phrase.
+        return posts.where(F.exists(F.array(tokens(F.col(text_col))), lambda words: F.exists(
+            wanted, lambda phrase: F.size(F.array_except(phrase, words)) == 0)))
     ids = phrase_matches(posts.select(id_col, text_col), phrases, id_col, text_col) \
         .select(id_col).distinct()
     return posts.join(ids, id_col, "left_semi")
