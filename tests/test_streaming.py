@@ -181,3 +181,17 @@ def test_chosen_posts_trend_alike_after_restart_and_replay(spark, scratch, sf000
         counts = jobs.term_counts(jobs.kept_words(choose(posts), stop))
         jobs.apply_sketch_batch(counts, 0, scratch, k=5)
     assert jobs.latest_top(spark, scratch).collect() == want
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    for i in range(6):
+        spark.createDataFrame([(i, "red hen")], "id long, text string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/posts.parquet")
+    none = spark.createDataFrame([], "term string")
+    jobs.run_word_sketch(jobs._posts(spark, scratch), none, f"{scratch}/state", k=5)
+    assert state.latest_version(spark, f"{scratch}/state") == 0
+    assert {r.term: r.estimate for r in jobs.latest_top(spark, f"{scratch}/state").collect()} == {
+        "red": 6, "hen": 6}
+    stream = jobs.table_stream(spark, scratch, "posts", schemas.POST, max_bytes=1)
+    jobs.run_word_sketch(stream, none, f"{scratch}/small", k=5)
+    assert state.latest_version(spark, f"{scratch}/small") == 5

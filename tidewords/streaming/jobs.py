@@ -6,8 +6,7 @@ state and outputs under ``state_root`` (which must be on shared storage),
 the Structured Streaming checkpoint in ``state_root/_checkpoint``. Running
 it again with the same root resumes from the checkpoint. The registered
 ``stream_*(spark, data_dir)`` functions stream the tables of ``data_dir``
-(one file per trigger) into a fresh root until no input is left and return
-the final table.
+into a fresh root until no input is left and return the final table.
 
 Where repeated deliveries of a post must count once, the stream is
 de-duplicated by post id with Spark's state store before anything else.
@@ -41,6 +40,9 @@ from tidewords.streaming import state
 
 TRENDING_SKETCH = SketchParams(depth=20, width=100, seed=10)
 TOP_K = 5
+# Input of one micro-batch. Each batch has a fixed cost, so its size must not follow from how
+# the feed cuts its files.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 # ---------------------------------------------------------------------------
@@ -48,9 +50,10 @@ TOP_K = 5
 # ---------------------------------------------------------------------------
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                 max_files: int = 1) -> DataFrame:
-    """Table ``name`` of ``data_dir`` as a file stream, ``max_files`` per trigger."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+                 max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Table ``name`` of ``data_dir`` as a file stream. A micro-batch takes as many files as fit
+    into ``max_bytes``, and one at least."""
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(stream_path(spark, data_dir, name)))
 
 
