@@ -195,3 +195,18 @@ def test_small_files_share_a_batch(spark, scratch):
     stream = jobs.table_stream(spark, scratch, "posts", schemas.POST, max_bytes=1)
     jobs.run_word_sketch(stream, none, f"{scratch}/small", k=5)
     assert state.latest_version(spark, f"{scratch}/small") == 5
+
+
+def test_a_stream_of_top_hits_keeps_no_others(spark, scratch):
+    from tidewords.operators import search as S
+
+    docs = S.build_documents(spark.createDataFrame([("red hen",), ("red red fox",), ("red",)], "text string"))
+    docstore.write_index(f"{scratch}/store", docs, S.build_postings, S.DEFAULT_INDEX, S.DEFAULT_TYPE)
+    spark.createDataFrame([(1, S.DEFAULT_INDEX, S.DEFAULT_TYPE, 0, "must", "term", "red", None)],
+                          schemas.SEARCH_CLAUSES).write.parquet(f"{scratch}/search_clauses.parquet")
+    stream = jobs.table_stream(spark, scratch, "search_clauses", schemas.SEARCH_CLAUSES)
+    jobs.run_search(stream, f"{scratch}/store", f"{scratch}/state", top_k=2)
+    top = jobs.search_answers(spark, f"{scratch}/state", "top", jobs.RANKED_SCHEMA).collect()
+    texts = {r.doc_key: r.text for r in docs.collect()}
+    assert len(top) == 2 and {r.rank: texts[r.doc_key] for r in top}[1] == "red red fox"
+    assert not os.path.exists(f"{scratch}/state/hits")
