@@ -47,3 +47,14 @@ def test_a_post_is_cut_into_tokens_once_for_all_phrases(spark):
     assert sorted(r.id for r in found.collect()) == [1, 2]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "exists(array(regexp_extract_all(" in plan
+
+
+def test_only_posts_that_hold_a_phrase_in_their_text_are_cut_into_tokens(spark):
+    posts = posts_frame(spark, [(1, "FINAL, match"), (2, "finals match"), (3, "rematch final"), (4, "match"),
+                                (5, None)])
+    phrases = spark.createDataFrame([(10, "Final match"), (20, "!!")], "phrase_id long, phrase string")
+    found = matching_posts(posts, phrases)
+    # 2 and 3 hold the letters of both tokens, but not both as whole tokens.
+    assert [r.id for r in found.collect()] == [1]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Contains(") < plan.index("regexp_extract_all(")

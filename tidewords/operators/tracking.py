@@ -84,8 +84,12 @@ def matching_posts(posts: DataFrame, phrases: DataFrame, id_col: str = "id",
         if not known:
             return posts.limit(0)
         wanted = F.array(*[F.array(*map(F.lit, r.phrase_tokens)) for r in known])
+        # A token stands whole in the lower-cased text. Few posts have all of a phrase's tokens as
+        # parts of their text, and only those are cut into tokens.
+        maybe = F.exists(F.array(F.lower(text_col)), lambda text: F.exists(
+            wanted, lambda phrase: F.forall(phrase, lambda token: F.contains(text, token))))
         # As an element of an array, the post's tokens are made once, not once a phrase.
-        return posts.where(F.exists(F.array(tokens(F.col(text_col))), lambda words: F.exists(
+        return posts.where(maybe & F.exists(F.array(tokens(F.col(text_col))), lambda words: F.exists(
             wanted, lambda phrase: F.size(F.array_except(phrase, words)) == 0)))
     ids = phrase_matches(posts.select(id_col, text_col), phrases, id_col, text_col) \
         .select(id_col).distinct()
