@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.fixtures import posts_frame
 from tidewords import schemas
-from tidewords.operators import docstore
+from tidewords.operators import bloom, docstore
 from tidewords.plans import entities, search, trending
 from tidewords.plans import tracking as tracking_plans
 from tidewords.sources.tables import read_posts
@@ -210,3 +211,20 @@ def test_a_stream_of_top_hits_keeps_no_others(spark, scratch):
     texts = {r.doc_key: r.text for r in docs.collect()}
     assert len(top) == 2 and {r.rank: texts[r.doc_key] for r in top}[1] == "red red fox"
     assert not os.path.exists(f"{scratch}/state/hits")
+
+
+def test_filtered_sketch_reads_each_batch_once(spark, scratch):
+    posts_frame(spark, [(1, "love the rain"), (2, "the love"), (3, "spark")]).coalesce(1).write.parquet(f"{scratch}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    stop = bloom.build(spark.createDataFrame([("the",)], "term string"), "term",
+                       bloom.BloomParams(bits=4096, hashes=4))
+    posts = _stream_from(spark, f"{scratch}/in", [0]).withColumn("text", F.udf(seen, "string")("text"))
+    jobs.run_bloom_stop_sketch(posts, stop, f"{scratch}/state")
+    top = jobs.latest_top(spark, f"{scratch}/state").collect()
+    assert [(r.term, r.estimate) for r in top] == [("love", 2), ("rain", 1), ("spark", 1)]
+    assert read.value == 3

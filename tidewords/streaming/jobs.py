@@ -158,12 +158,14 @@ def run_bloom_stop_sketch(posts: DataFrame, stop_filter: bloom.BloomFilter, stat
     trending job filters. Each batch's words are counted first, so every
     distinct word is tested against the broadcast filter once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = term_counts(explode_words(batch.select("id", "text")))
+        # Both the filter and the join need the counted words.
+        counts = term_counts(explode_words(batch.select("id", "text"))).persist()
         present = bloom.membership(stop_filter, counts, "term")
         kept = counts.join(present, "term").where(~F.col("present")).select(
             "term", "count").persist()
         apply_sketch_batch(kept, batch_id, state_root, k=k)
         kept.unpersist()
+        counts.unpersist()
     run_batches(posts.select("id", "text"), handle, state_root)
 
 
