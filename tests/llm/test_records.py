@@ -160,3 +160,16 @@ def test_neighbours_over_several_blocks(spark, monkeypatch):
         found += len({i for _, i in rows} & set(np.argsort(-scores)[:20].tolist()))
         assert rows == sorted(rows) and len(rows) == 20
     assert len(got) == 200 and found >= 0.9 * 20 * 200
+
+
+def test_exact_scores_are_left_to_vectors_that_can_be_among_the_best():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 16))
+    vectors[1000:1100] = vectors[3]
+    index = neighbours.Index(vectors, vectors[:64], np.linalg.norm(vectors, axis=1).max())
+    near = rng.permutation(4000)[:2000]
+    for query in vectors[:50]:
+        scores = (vectors[near] * query).sum(axis=1)
+        kept = index.promising(query, near, 20)
+        assert set(near[scores >= np.sort(scores)[-20]]) <= set(kept) and len(kept) < 200
+    assert sorted(index.promising(vectors[0], near[:5], 20)) == sorted(near[:5])

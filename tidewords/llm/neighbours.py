op9_neighbours: compute exact scores only for vectors that can be among the best

Symptom: the search for near vectors spends most of its CPU time in Python, about 2 ms for each query and block.
Evidence: on the large input (51,282 vectors) Python took 1263 CPU seconds a GB of 1620 in all. In a NumPy profile, scoring and sorting a quarter of each block took as long as finding it in the inverted files.
Fix: one matrix product now finds the candidates that can be among the best, with room for rounding; only those are scored row by row and sorted. Places are turned into weights once a block, and candidates are handled query by query instead of being listed for all queries first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 283 -> 307 s, shuffle 0.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9295 -> 6616 s, shuffle 5.20 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.73 GB, longest task 203 -> 126 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 311 -> 267 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -13,6 +13,8 @@ a tile hands on only its best few for each query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,11 +56,13 @@ class Index:
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, lift: float):
         self.vectors, self.pivots, self.lift = vectors, pivots, lift
+        self.largest = np.abs(vectors).max()
         self.prefix = min(PREFIX, len(pivots))
         order = self.places(self.lifted(vectors))
         flat = order.ravel()
         by_pivot = np.argsort(flat, kind="stable")
-        self.members, self.ranks = np.divmod(by_pivot, self.prefix)
+        self.members, ranks = np.divmod(by_pivot, self.prefix)
+        self.weights = (self.prefix - ranks).astype(float)
         self.starts = np.searchsorted(flat[by_pivot], np.arange(len(pivots) + 1))
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
@@ -69,7 +73,7 @@ class Index:
         pivots = self.lifted(self.pivots)
         return np.argsort(-(lifted @ pivots.T), axis=1, kind="stable")[:, :self.prefix]
 
-    def near(self, queries: np.ndarray, count: int) -> list[np.ndarray]:
+    def near(self, queries: np.ndarray, count: int) -> Iterator[np.ndarray]:
         """The ``count`` vectors at the smallest footrule distance from each query; of
         equally distant ones, those that come first in the block.
 
@@ -77,19 +81,30 @@ class Index:
         ``prefix - max(i, j)``, twice; pivots that only one has count alike for all.
         """
         own = np.column_stack([queries, np.zeros(len(queries))])
-        found = []
         for places in self.places(own):
             spans = [slice(self.starts[p], self.starts[p + 1]) for p in places]
             members = np.concatenate([self.members[s] for s in spans])
-            shared = np.concatenate([self.prefix - np.maximum(self.ranks[s], place)
+            shared = np.concatenate([np.minimum(self.weights[s], self.prefix - place)
                                      for place, s in enumerate(spans)])
             closeness = np.bincount(members, shared, len(self.vectors))
             if count < len(closeness):
                 key = closeness * len(closeness) - np.arange(len(closeness))
-                found.append(np.argpartition(-key, count)[:count])
+                yield np.argpartition(-key, count)[:count]
             else:
-                found.append(np.arange(len(closeness)))
-        return found
+                yield np.arange(len(closeness))
+
+    def promising(self, query: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
+        """Those of the vectors ``near`` that may have one of the ``most`` largest inner
+        products with the query.
+
+        A matrix product is quick, but rounds in an order of its own. So vectors that miss the
+        limit by no more than rounding can explain stay in.
+        """
+        if len(near) <= most:
+            return near
+        lag = -(np.take(self.vectors, near, axis=0) @ query)
+        rounding = 4 * len(query) * np.finfo(float).eps * self.largest * np.abs(query).sum()
+        return near[~(lag > np.partition(lag, most - 1)[most - 1] + rounding)]
 
 
 def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
@@ -122,7 +137,7 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
             index = Index(block, pivots, lift)
             count = max(LEAST_RERANKED, int(len(ids) * RERANKED_SHARE))
             for query_id, query, near in zip(asked, wanted, index.near(wanted, count)):
-                near = near[ids[near] != query_id]
+                near = index.promising(query, near[ids[near] != query_id], most)
                 # Row by row, so that equal vectors have equal scores wherever they lie.
                 scores = (block[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:most]
