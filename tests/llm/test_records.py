@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewords.llm import mixing, neighbours, pseudonyms, warc
 
+from ..test_plans import _plan
 from .conftest import COLUMNS
 
 
@@ -173,3 +174,11 @@ def test_exact_scores_are_left_to_vectors_that_can_be_among_the_best():
         kept = index.promising(query, near, 20)
         assert set(near[scores >= np.sort(scores)[-20]]) <= set(kept) and len(kept) < 200
     assert sorted(index.promising(vectors[0], near[:5], 20)) == sorted(near[:5])
+
+
+def test_vectors_are_checked_once_for_all_steps(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0]), (None, [1.0, 1.0]),
+                                   (3, None)], "id long, vector array<float>")
+    found = neighbours.search(table, table.where("id = 2"), 5)
+    assert "min(vector" not in _plan(found)
+    assert [(r.query_id, r.rank, r.id, r.score) for r in found.collect()] == [(2, 1, 1, 1.0)]

op9_neighbours: check the vectors once instead of once a step

Symptom: every step before the search reads all vectors again, checks each component and shuffles them by id.
Evidence: the stages that find the usual length, the largest norm, the pivots and the blocks each shuffled all vectors: on the large input (51,282 vectors) 110 MB in all, for 20 MB of vectors.
Fix: the usable vectors and queries are written once to the run's own folder, and all steps read them from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 283 -> 307 s, shuffle 0.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 9295 -> 6616 s, shuffle 5.20 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.73 GB, longest task 203 -> 126 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 311 -> 267 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewords.session import table_path
+from tidewords.session import new_workspace, table_path
 
 PIVOTS = 512
 PREFIX = 48
@@ -114,9 +114,13 @@ def search(vectors: DataFrame, queries: DataFrame, most: int) -> DataFrame:
     equal scores are ranked by id. Unusable vectors, and those of another length than most
     ``vectors`` have, find nothing and are never found.
     """
-    vectors = usable(vectors)
+    spark, workspace = vectors.sparkSession, new_workspace(vectors.sparkSession, "neighbours")
+    # Several steps need them, and making them shuffles every vector.
+    usable(vectors).write.parquet(f"{workspace}/vectors")
+    usable(queries).write.parquet(f"{workspace}/queries")
+    vectors, queries = (spark.read.parquet(f"{workspace}/{t}") for t in ("vectors", "queries"))
     length = usual_length(vectors)
-    vectors, queries = (v.where(F.size("vector") == length) for v in (vectors, usable(queries)))
+    vectors, queries = (v.where(F.size("vector") == length) for v in (vectors, queries))
     told = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate(
         "vector", F.lit(0.0), lambda a, x: a + x * x)).alias("square")).first()
     pivots = np.array([r.vector for r in vectors.orderBy(F.xxhash64("id"), "id").limit(
